@@ -24,6 +24,17 @@ def utf8_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def evaluate_once(value: Column) -> Column:
+    """``value`` unchanged, but opaque to the optimizer.
+
+    Catalyst rewrites a filter on a derived column into the expressions that derive it
+    and pushes it below their projection.  For a JSON parse that means one parse per
+    referenced field.  A (never taken) random branch makes the projection
+    non-deterministic, which keeps filters above it, so the parse runs once per row.
+    """
+    return F.when(F.rand(0) >= 0, value)
+
+
 def parse_payload(text: Column) -> Column:
     """The telemetry struct of a JSON payload; a syntax or type error sets ``_corrupt_record``."""
     return F.from_json(text, schemas.PAYLOAD, JSON_OPTIONS)
@@ -40,23 +51,28 @@ def is_single_object(text: Column) -> Column:
     or stray bytes goes unnoticed.  A flat object has exactly one brace pair and no
     brackets: that is the fast path.  Otherwise string literals are removed, only
     brackets are kept, and the first object must close at the last character.
+    Pass text already trimmed of JSON white space.
     """
-    t = F.trim(text, F.lit(JSON_SPACE))
+    t = text
     framed = t.startswith("{") & t.endswith("}")
-    flat = ((_char_count(t, "{") == 1) & (_char_count(t, "}") == 1)
-            & (_char_count(t, "[") == 0) & (_char_count(t, "]") == 0))
+    flat = ((F.instr(t, "}") == F.length(t)) & (F.instr(F.substring(t, 2, 1 << 30), "{") == 0)
+            & (F.instr(t, "[") == 0))
     skeleton = F.regexp_replace(F.regexp_replace(t, JSON_STRING, ""), r"[^\[\]{}]", "")
-    depth_walk = F.aggregate(
+
+    def step(acc: Column, ch: Column) -> Column:
+        depth = acc["depth"] + F.when(ch.isin("{", "["), 1).otherwise(-1)
+        return F.struct(depth.alias("depth"), (acc["closed"] | (depth == 0)).alias("closed"),
+                        (acc["extra"] | acc["closed"]).alias("extra"))
+
+    walk = F.aggregate(
         F.split(skeleton, ""),
         F.struct(F.lit(0).alias("depth"), F.lit(False).alias("closed"), F.lit(False).alias("extra")),
-        lambda acc, ch: F.struct(
-            (acc["depth"] + F.when(ch.isin("{", "["), 1).otherwise(-1)).alias("depth"),
-            (acc["closed"] | ((acc["depth"] + F.when(ch.isin("{", "["), 1).otherwise(-1)) == 0)).alias("closed"),
-            (acc["extra"] | acc["closed"]).alias("extra"),
-        ),
-    )
-    nested_ok = (~depth_walk["extra"]) & (depth_walk["depth"] == 0)
-    return framed & F.when(flat, F.lit(True)).otherwise(nested_ok)
+        step)
+    return framed & (flat | ((~walk["extra"]) & (walk["depth"] == 0)))
+
+
+def trim_json_space(text: Column) -> Column:
+    return F.trim(text, F.lit(JSON_SPACE))
 
 
 def is_blank(text: Column) -> Column:

@@ -14,16 +14,17 @@ ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 
 def parse_wire_timestamp(text: Column) -> Column:
-    """Parse wire text into a timestamp; anything else, including impossible dates, is null."""
-    date = F.regexp_extract(text, WIRE_TIMESTAMP, 1)
-    clock = F.regexp_extract(text, WIRE_TIMESTAMP, 2)
-    fraction = F.regexp_extract(text, WIRE_TIMESTAMP, 3)
-    zone = F.regexp_extract(text, WIRE_TIMESTAMP, 4)
+    """Parse wire text into a timestamp; anything else, including impossible dates, is null.
+
+    One match test and one rewrite to ``date time|fraction|zone``; the calendar check is
+    left to ``try_to_timestamp``.
+    """
+    parts = F.split(F.regexp_replace(text, WIRE_TIMESTAMP, "$1 $2|$3000000|$4"), r"\|")
+    date_time = parts.getItem(0)
     canonical = F.concat(
-        date, F.lit(" "),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock), F.lit("."),
-        F.rpad(F.substring(fraction, 1, 6), 6, "0"),
-        F.when(zone.isin("", "Z"), F.lit("+00:00")).otherwise(zone),
+        F.when(F.length(date_time) == 11, F.concat(date_time, F.lit("00:00:00"))).otherwise(date_time),
+        F.lit("."), F.substring(parts.getItem(1), 1, 6),
+        F.when(parts.getItem(2).isin("", "Z"), F.lit("+00:00")).otherwise(parts.getItem(2)),
     )
     return F.when(text.rlike(WIRE_TIMESTAMP),
                   F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX")))

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldtrail import schemas
-from coldtrail.functions.text import is_blank, is_single_object, parse_payload, utf8_text
+from coldtrail.functions.text import (evaluate_once, is_single_object, parse_payload,
+                                     trim_json_space, utf8_text)
 from coldtrail.functions.timeparse import parse_wire_timestamp, seconds_between, utc_date
 
 # Validation rules in priority order: the first failing rule names the reject reason.
@@ -54,26 +55,37 @@ def classify_payload(df: DataFrame, text_col: str) -> DataFrame:
     A payload is corrupt when it is not exactly one JSON object or a field has the wrong
     JSON type (a quoted number, a fractional battery level, a quoted boolean).  Empty,
     blank and null payloads parse to empty readings and fail on the missing event id.
+
+    The parse is evaluated in one place: later filters on ``invalid_reason`` stay above
+    it instead of being rewritten into the parse expressions, which would run the JSON
+    parser once per referenced field.
     """
-    text = F.col(text_col)
-    parsed = df.withColumn("_p", parse_payload(text))
-    corrupt = (~is_blank(text)) & (
+    keep = list(df.columns)
+    parsed = (df.withColumn("_t", trim_json_space(F.col(text_col)))
+              .withColumn("_p", parse_payload(evaluate_once(F.col(text_col)))))
+    corrupt = (F.col("_t").isNotNull() & (F.col("_t") != "")) & (
         F.col("_p").isNull() | F.col("_p")[schemas.CORRUPT_COLUMN].isNotNull()
-        | ~is_single_object(text))
+        | ~is_single_object(F.col("_t")))
     out = parsed.select(
-        *[c for c in df.columns],
-        *[F.col("_p")[c].alias(c) for c in schemas.PAYLOAD_COLUMNS],
-        corrupt.alias("_corrupt"),
-    ).withColumn("event_ts", parse_wire_timestamp(F.col("event_time")))
-    return out.withColumn("invalid_reason", validation_reason(out, F.col("_corrupt"))).drop("_corrupt")
+        *keep, *[F.col("_p")[c].alias(c) for c in schemas.PAYLOAD_COLUMNS], corrupt.alias("_corrupt"))
+    out = out.withColumn("event_ts", parse_wire_timestamp(F.col("event_time")))
+    out = out.withColumn("invalid_reason", validation_reason(out, F.col("_corrupt"))).drop("_corrupt")
+    return out
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
+def classify_messages(messages: DataFrame, distinct_records: bool = True) -> DataFrame:
     """One classified row per topic record ``(partition, offset)``; records landed twice
-    count once.  ``raw_payload`` is the value as UTF-8 text."""
-    envelope = (messages.dropDuplicates(["partition", "offset"])
-                .select("partition", "offset", F.col("timestamp").alias("kafka_ingest_ts"),
-                        utf8_text(F.col("value")).alias("raw_payload")))
+    count once.  ``raw_payload`` is the value as UTF-8 text.
+
+    On an unbounded stream pass ``distinct_records=False``: a topic reader delivers each
+    offset once, and per-offset dedup would keep state for every record ever read.
+    """
+    if distinct_records:
+        # Copies are rare, so records are hash-partitioned by (partition, offset) without a
+        # map-side combine and deduplicated on the reducers.
+        messages = messages.repartition("partition", "offset").dropDuplicates(["partition", "offset"])
+    envelope = messages.select("partition", "offset", F.col("timestamp").alias("kafka_ingest_ts"),
+                               utf8_text(F.col("value")).alias("raw_payload"))
     return classify_payload(envelope, "raw_payload").select(*schemas.CLASSIFIED_COLUMNS)
 
 
