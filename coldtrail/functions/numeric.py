@@ -6,9 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def round_half_even(value: Column, places: int = 2) -> Column:
+    """Round to ``places`` decimals, ties to even, on the scaled binary value.
+
+    The value is multiplied by ``10**places`` first and the product rounded, as
+    array libraries do; rounding the decimal text instead would turn 2.675 (stored
+    as 2.67499...) into 2.68.
+    """
+    scale = float(10 ** places)
+    return F.bround(value * F.lit(scale), 0) / F.lit(scale)
+
+
 def pct_half_even(numerator: Column, denominator: Column, places: int = 2) -> Column:
-    """``100 * n / d`` rounded half to even; null when ``d`` is zero or null."""
-    return F.bround(F.try_divide(numerator * F.lit(100.0), denominator), places)
+    """``n / d * 100`` rounded half to even; null when ``d`` is zero or null."""
+    return round_half_even(F.try_divide(numerator, denominator) * F.lit(100.0), places)
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldtrail.functions.numeric import ratio_or_zero
+from coldtrail.functions.numeric import ratio_or_zero, round_half_even
 from coldtrail.functions.sequences import running
 from coldtrail.functions.timeparse import epoch_bucket, parse_wire_timestamp, seconds_between
 from coldtrail.operators import ingest
@@ -73,8 +73,8 @@ def event_latency(processed: DataFrame) -> DataFrame:
     d = with_batch(processed).withColumn("_lat", _latency(F.col("replay_sent_at")))
     return d.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("processed_count"),
-        F.bround(F.avg("_lat"), 2).alias("avg_latency_seconds"),
-        F.bround(F.percentile_approx("_lat", 0.95, PERCENTILE_ACCURACY), 2).alias("p95_latency_seconds"))
+        round_half_even(F.avg("_lat"), 2).alias("avg_latency_seconds"),
+        round_half_even(F.percentile_approx("_lat", 0.95, PERCENTILE_ACCURACY), 2).alias("p95_latency_seconds"))
 
 
 def state_latency(processed: DataFrame) -> DataFrame:
@@ -82,12 +82,12 @@ def state_latency(processed: DataFrame) -> DataFrame:
     the latency mean, p95 and p99 over those states."""
     latest = latest_device_state(with_batch(processed), keys=("batch_id",))
     d = latest.withColumn("_lat", _latency(F.col("replay_sent_at")))
-    p95 = F.bround(F.percentile_approx("_lat", 0.95, PERCENTILE_ACCURACY), 2)
+    p95 = round_half_even(F.percentile_approx("_lat", 0.95, PERCENTILE_ACCURACY), 2)
     return d.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("states_written"),
-        F.bround(F.avg("_lat"), 2).alias("avg_latency_seconds"),
+        round_half_even(F.avg("_lat"), 2).alias("avg_latency_seconds"),
         p95.alias("p95_latency_seconds"),
-        F.bround(F.percentile_approx("_lat", 0.99, PERCENTILE_ACCURACY), 2).alias("p99_latency_seconds"),
+        round_half_even(F.percentile_approx("_lat", 0.99, PERCENTILE_ACCURACY), 2).alias("p99_latency_seconds"),
         p95.alias("ingest_to_state_p95_seconds"))
 
 

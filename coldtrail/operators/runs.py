@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldtrail import schemas
+from coldtrail.functions.numeric import round_half_even
 
 # Stream batch summary line, found anywhere in a log line; the p99 part is optional.
 BATCH_SUMMARY = (
@@ -120,7 +121,7 @@ def parse_metric_snapshots(lines: DataFrame) -> DataFrame:
         if column.endswith("_events") or column == "consumer_lag_records":
             cols.append(v.cast("long").alias(column))
         else:
-            cols.append(F.bround(v, 2).alias(column))
+            cols.append(round_half_even(v, 2).alias(column))
     return wide.select("run_id", "role", *cols)
 
 
@@ -133,11 +134,11 @@ def run_rollup(batches: DataFrame) -> DataFrame:
         F.sum("invalid_count").alias("invalid_events"),
         F.sum("deduplicated_count").alias("deduplicated_events"),
         F.sum("breach_count").alias("breach_events"),
-        F.bround(F.try_divide(F.sum(F.when(weighted, F.col("avg_latency_seconds") * F.col("processed_count"))),
+        round_half_even(F.try_divide(F.sum(F.when(weighted, F.col("avg_latency_seconds") * F.col("processed_count"))),
                               F.sum(F.when(weighted, F.col("processed_count")))), 2)
         .alias("avg_end_to_end_latency_seconds"),
-        F.bround(F.max("p95_latency_seconds"), 2).alias("p95_end_to_end_latency_seconds"),
-        F.bround(F.max("p99_latency_seconds"), 2).alias("p99_end_to_end_latency_seconds"))
+        round_half_even(F.max("p95_latency_seconds"), 2).alias("p95_end_to_end_latency_seconds"),
+        round_half_even(F.max("p99_latency_seconds"), 2).alias("p99_end_to_end_latency_seconds"))
 
 
 def merge_hot_cold_metrics(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
@@ -229,7 +230,7 @@ def run_quality_rates(report: DataFrame) -> DataFrame:
     n = F.col("input_events")
 
     def rate(c: str) -> Column:
-        return F.when(n > 0, F.bround(F.col(c) * 100.0 / n, 2))
+        return F.when(n > 0, round_half_even(F.col(c) / n * 100.0, 2))
 
     return report.select("run_id", "input_events",
                          rate("invalid_events").alias("invalid_rate_pct"),
