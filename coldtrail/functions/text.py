@@ -64,11 +64,12 @@ def is_single_object(text: Column) -> Column:
         return F.struct(depth.alias("depth"), (acc["closed"] | (depth == 0)).alias("closed"),
                         (acc["extra"] | acc["closed"]).alias("extra"))
 
-    walk = F.aggregate(
+    # Referenced once, inside the branch: the walk runs only for nested payloads.
+    nested_ok = F.aggregate(
         F.split(skeleton, ""),
         F.struct(F.lit(0).alias("depth"), F.lit(False).alias("closed"), F.lit(False).alias("extra")),
-        step)
-    return framed & (flat | ((~walk["extra"]) & (walk["depth"] == 0)))
+        step, lambda acc: ~acc["extra"] & (acc["depth"] == 0))
+    return framed & F.when(flat, F.lit(True)).otherwise(nested_ok)
 
 
 def trim_json_space(text: Column) -> Column:

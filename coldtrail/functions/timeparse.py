@@ -16,18 +16,15 @@ ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 def parse_wire_timestamp(text: Column) -> Column:
     """Parse wire text into a timestamp; anything else, including impossible dates, is null.
 
-    One match test and one rewrite to ``date time|fraction|zone``; the calendar check is
-    left to ``try_to_timestamp``.
+    The pattern check fixes the accepted shapes; the timestamp cast then does the
+    calendar check.  Text without a zone gets an explicit ``Z`` so that it is read as
+    UTC whatever the session zone.
     """
-    parts = F.split(F.regexp_replace(text, WIRE_TIMESTAMP, "$1 $2|$3000000|$4"), r"\|")
-    date_time = parts.getItem(0)
-    canonical = F.concat(
-        F.when(F.length(date_time) == 11, F.concat(date_time, F.lit("00:00:00"))).otherwise(date_time),
-        F.lit("."), F.substring(parts.getItem(1), 1, 6),
-        F.when(parts.getItem(2).isin("", "Z"), F.lit("+00:00")).otherwise(parts.getItem(2)),
-    )
-    return F.when(text.rlike(WIRE_TIMESTAMP),
-                  F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX")))
+    date_only = F.length(text) == 10
+    zoned = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    explicit = (F.when(date_only, F.concat(text, F.lit("T00:00:00Z")))
+                .when(zoned, text).otherwise(F.concat(text, F.lit("Z"))))
+    return F.when(text.rlike(WIRE_TIMESTAMP), explicit.try_cast("timestamp"))
 
 
 def epoch_seconds(ts: Column) -> Column:
