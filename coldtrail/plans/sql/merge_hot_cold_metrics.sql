@@ -16,18 +16,18 @@ SELECT run_id, role,
   CAST(trunc(max(value) FILTER (WHERE name = 'stream_invalid_events_total')) AS BIGINT) AS invalid_events,
   CAST(trunc(max(value) FILTER (WHERE name = 'stream_deduplicated_events_total')) AS BIGINT) AS deduplicated_events,
   CAST(trunc(max(value) FILTER (WHERE name = 'stream_breach_events_total')) AS BIGINT) AS breach_events,
-  round_even(max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds') * 100, 0) / 100 AS avg_end_to_end_latency_seconds,
-  round_even(max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds') * 100, 0) / 100 AS p95_end_to_end_latency_seconds,
-  round_even(max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds') * 100, 0) / 100 AS p99_end_to_end_latency_seconds,
-  round_even(max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds') * 100, 0) / 100 AS event_time_lag_p95_seconds,
-  round_even(max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds') * 100, 0) / 100 AS ingest_to_state_p95_seconds,
-  round_even(max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds') * 100, 0) / 100 AS hot_batch_duration_seconds,
-  round_even(max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds') * 100, 0) / 100 AS cold_batch_duration_seconds,
-  round_even(max(value) FILTER (WHERE name = 'stream_observed_throughput_eps') * 100, 0) / 100 AS observed_throughput_eps,
-  round_even(max(value) FILTER (WHERE name = 'stream_pod_restart_count') * 100, 0) / 100 AS pod_restart_count,
-  round_even(max(value) FILTER (WHERE name = 'stream_queries_active') * 100, 0) / 100 AS queries_active,
+  (CASE WHEN ((max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds') * 100.0) - floor((max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds') * 100.0)) = 0.5) AND (-(((max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds') * 100.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds'))) * 100.0) - (max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds') - ((max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds')))) * 100.0)) < 0 THEN floor((max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds') * 100.0)) WHEN ((max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds') * 100.0) - floor((max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds') * 100.0)) = 0.5) AND (-(((max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds') * 100.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds'))) * 100.0) - (max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds') - ((max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds')))) * 100.0)) > 0 THEN floor((max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds') * 100.0)) + 1 ELSE round_even((max(value) FILTER (WHERE name = 'stream_latest_batch_avg_latency_seconds') * 100.0), 0) END) / 100.0 AS avg_end_to_end_latency_seconds,
+  (CASE WHEN ((max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds') * 100.0) - floor((max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds') * 100.0)) = 0.5) AND (-(((max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds') * 100.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds'))) * 100.0) - (max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds') - ((max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds')))) * 100.0)) < 0 THEN floor((max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds') * 100.0)) WHEN ((max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds') * 100.0) - floor((max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds') * 100.0)) = 0.5) AND (-(((max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds') * 100.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds'))) * 100.0) - (max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds') - ((max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds')))) * 100.0)) > 0 THEN floor((max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds') * 100.0)) + 1 ELSE round_even((max(value) FILTER (WHERE name = 'stream_latest_batch_p95_latency_seconds') * 100.0), 0) END) / 100.0 AS p95_end_to_end_latency_seconds,
+  (CASE WHEN ((max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds') * 100.0) - floor((max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds') * 100.0)) = 0.5) AND (-(((max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds') * 100.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds'))) * 100.0) - (max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds') - ((max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds')))) * 100.0)) < 0 THEN floor((max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds') * 100.0)) WHEN ((max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds') * 100.0) - floor((max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds') * 100.0)) = 0.5) AND (-(((max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds') * 100.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds'))) * 100.0) - (max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds') - ((max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds')))) * 100.0)) > 0 THEN floor((max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds') * 100.0)) + 1 ELSE round_even((max(value) FILTER (WHERE name = 'stream_latest_batch_p99_latency_seconds') * 100.0), 0) END) / 100.0 AS p99_end_to_end_latency_seconds,
+  (CASE WHEN ((max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds') * 100.0) - floor((max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds') * 100.0)) = 0.5) AND (-(((max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds') * 100.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds'))) * 100.0) - (max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds') - ((max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds')))) * 100.0)) < 0 THEN floor((max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds') * 100.0)) WHEN ((max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds') * 100.0) - floor((max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds') * 100.0)) = 0.5) AND (-(((max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds') * 100.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds'))) * 100.0) - (max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds') - ((max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds')))) * 100.0)) > 0 THEN floor((max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds') * 100.0)) + 1 ELSE round_even((max(value) FILTER (WHERE name = 'stream_latest_batch_event_time_lag_p95_seconds') * 100.0), 0) END) / 100.0 AS event_time_lag_p95_seconds,
+  (CASE WHEN ((max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds') * 100.0) - floor((max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds') * 100.0)) = 0.5) AND (-(((max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds') * 100.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds'))) * 100.0) - (max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds') - ((max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds')))) * 100.0)) < 0 THEN floor((max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds') * 100.0)) WHEN ((max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds') * 100.0) - floor((max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds') * 100.0)) = 0.5) AND (-(((max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds') * 100.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds'))) * 100.0) - (max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds') - ((max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds')))) * 100.0)) > 0 THEN floor((max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds') * 100.0)) + 1 ELSE round_even((max(value) FILTER (WHERE name = 'stream_latest_batch_ingest_to_state_p95_seconds') * 100.0), 0) END) / 100.0 AS ingest_to_state_p95_seconds,
+  (CASE WHEN ((max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds') * 100.0) - floor((max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds') * 100.0)) = 0.5) AND (-(((max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds') * 100.0) - ((max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds'))) * 100.0) - (max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds') - ((max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds')))) * 100.0)) < 0 THEN floor((max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds') * 100.0)) WHEN ((max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds') * 100.0) - floor((max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds') * 100.0)) = 0.5) AND (-(((max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds') * 100.0) - ((max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds'))) * 100.0) - (max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds') - ((max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds')))) * 100.0)) > 0 THEN floor((max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds') * 100.0)) + 1 ELSE round_even((max(value) FILTER (WHERE name = 'stream_hot_batch_duration_seconds') * 100.0), 0) END) / 100.0 AS hot_batch_duration_seconds,
+  (CASE WHEN ((max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds') * 100.0) - floor((max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds') * 100.0)) = 0.5) AND (-(((max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds') * 100.0) - ((max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds'))) * 100.0) - (max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds') - ((max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds')))) * 100.0)) < 0 THEN floor((max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds') * 100.0)) WHEN ((max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds') * 100.0) - floor((max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds') * 100.0)) = 0.5) AND (-(((max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds') * 100.0) - ((max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds'))) * 100.0) - (max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds') - ((max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds')))) * 100.0)) > 0 THEN floor((max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds') * 100.0)) + 1 ELSE round_even((max(value) FILTER (WHERE name = 'stream_cold_batch_duration_seconds') * 100.0), 0) END) / 100.0 AS cold_batch_duration_seconds,
+  (CASE WHEN ((max(value) FILTER (WHERE name = 'stream_observed_throughput_eps') * 100.0) - floor((max(value) FILTER (WHERE name = 'stream_observed_throughput_eps') * 100.0)) = 0.5) AND (-(((max(value) FILTER (WHERE name = 'stream_observed_throughput_eps') * 100.0) - ((max(value) FILTER (WHERE name = 'stream_observed_throughput_eps') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_observed_throughput_eps') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_observed_throughput_eps'))) * 100.0) - (max(value) FILTER (WHERE name = 'stream_observed_throughput_eps') - ((max(value) FILTER (WHERE name = 'stream_observed_throughput_eps') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_observed_throughput_eps') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_observed_throughput_eps')))) * 100.0)) < 0 THEN floor((max(value) FILTER (WHERE name = 'stream_observed_throughput_eps') * 100.0)) WHEN ((max(value) FILTER (WHERE name = 'stream_observed_throughput_eps') * 100.0) - floor((max(value) FILTER (WHERE name = 'stream_observed_throughput_eps') * 100.0)) = 0.5) AND (-(((max(value) FILTER (WHERE name = 'stream_observed_throughput_eps') * 100.0) - ((max(value) FILTER (WHERE name = 'stream_observed_throughput_eps') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_observed_throughput_eps') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_observed_throughput_eps'))) * 100.0) - (max(value) FILTER (WHERE name = 'stream_observed_throughput_eps') - ((max(value) FILTER (WHERE name = 'stream_observed_throughput_eps') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_observed_throughput_eps') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_observed_throughput_eps')))) * 100.0)) > 0 THEN floor((max(value) FILTER (WHERE name = 'stream_observed_throughput_eps') * 100.0)) + 1 ELSE round_even((max(value) FILTER (WHERE name = 'stream_observed_throughput_eps') * 100.0), 0) END) / 100.0 AS observed_throughput_eps,
+  (CASE WHEN ((max(value) FILTER (WHERE name = 'stream_pod_restart_count') * 100.0) - floor((max(value) FILTER (WHERE name = 'stream_pod_restart_count') * 100.0)) = 0.5) AND (-(((max(value) FILTER (WHERE name = 'stream_pod_restart_count') * 100.0) - ((max(value) FILTER (WHERE name = 'stream_pod_restart_count') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_pod_restart_count') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_pod_restart_count'))) * 100.0) - (max(value) FILTER (WHERE name = 'stream_pod_restart_count') - ((max(value) FILTER (WHERE name = 'stream_pod_restart_count') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_pod_restart_count') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_pod_restart_count')))) * 100.0)) < 0 THEN floor((max(value) FILTER (WHERE name = 'stream_pod_restart_count') * 100.0)) WHEN ((max(value) FILTER (WHERE name = 'stream_pod_restart_count') * 100.0) - floor((max(value) FILTER (WHERE name = 'stream_pod_restart_count') * 100.0)) = 0.5) AND (-(((max(value) FILTER (WHERE name = 'stream_pod_restart_count') * 100.0) - ((max(value) FILTER (WHERE name = 'stream_pod_restart_count') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_pod_restart_count') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_pod_restart_count'))) * 100.0) - (max(value) FILTER (WHERE name = 'stream_pod_restart_count') - ((max(value) FILTER (WHERE name = 'stream_pod_restart_count') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_pod_restart_count') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_pod_restart_count')))) * 100.0)) > 0 THEN floor((max(value) FILTER (WHERE name = 'stream_pod_restart_count') * 100.0)) + 1 ELSE round_even((max(value) FILTER (WHERE name = 'stream_pod_restart_count') * 100.0), 0) END) / 100.0 AS pod_restart_count,
+  (CASE WHEN ((max(value) FILTER (WHERE name = 'stream_queries_active') * 100.0) - floor((max(value) FILTER (WHERE name = 'stream_queries_active') * 100.0)) = 0.5) AND (-(((max(value) FILTER (WHERE name = 'stream_queries_active') * 100.0) - ((max(value) FILTER (WHERE name = 'stream_queries_active') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_queries_active') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_queries_active'))) * 100.0) - (max(value) FILTER (WHERE name = 'stream_queries_active') - ((max(value) FILTER (WHERE name = 'stream_queries_active') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_queries_active') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_queries_active')))) * 100.0)) < 0 THEN floor((max(value) FILTER (WHERE name = 'stream_queries_active') * 100.0)) WHEN ((max(value) FILTER (WHERE name = 'stream_queries_active') * 100.0) - floor((max(value) FILTER (WHERE name = 'stream_queries_active') * 100.0)) = 0.5) AND (-(((max(value) FILTER (WHERE name = 'stream_queries_active') * 100.0) - ((max(value) FILTER (WHERE name = 'stream_queries_active') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_queries_active') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_queries_active'))) * 100.0) - (max(value) FILTER (WHERE name = 'stream_queries_active') - ((max(value) FILTER (WHERE name = 'stream_queries_active') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_queries_active') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_queries_active')))) * 100.0)) > 0 THEN floor((max(value) FILTER (WHERE name = 'stream_queries_active') * 100.0)) + 1 ELSE round_even((max(value) FILTER (WHERE name = 'stream_queries_active') * 100.0), 0) END) / 100.0 AS queries_active,
   CAST(trunc(max(value) FILTER (WHERE name = 'stream_cumulative_processed_events')) AS BIGINT) AS cumulative_processed_events,
-  round_even(max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds') * 100, 0) / 100 AS watermark_delay_seconds,
+  (CASE WHEN ((max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds') * 100.0) - floor((max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds') * 100.0)) = 0.5) AND (-(((max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds') * 100.0) - ((max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds'))) * 100.0) - (max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds') - ((max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds')))) * 100.0)) < 0 THEN floor((max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds') * 100.0)) WHEN ((max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds') * 100.0) - floor((max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds') * 100.0)) = 0.5) AND (-(((max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds') * 100.0) - ((max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds'))) * 100.0) - (max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds') - ((max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds') * 134217729.0) - ((max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds') * 134217729.0) - max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds')))) * 100.0)) > 0 THEN floor((max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds') * 100.0)) + 1 ELSE round_even((max(value) FILTER (WHERE name = 'stream_watermark_delay_seconds') * 100.0), 0) END) / 100.0 AS watermark_delay_seconds,
   CAST(trunc(max(value) FILTER (WHERE name = 'stream_consumer_lag_records')) AS BIGINT) AS consumer_lag_records
 FROM last GROUP BY run_id, role),
 split_runs AS (
