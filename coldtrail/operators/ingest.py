@@ -73,17 +73,41 @@ def classify_payload(df: DataFrame, text_col: str) -> DataFrame:
     return out
 
 
-def classify_messages(messages: DataFrame, distinct_records: bool = True) -> DataFrame:
+# Most repeated topic-record keys a job collects into a broadcast filter.
+REPEATED_KEYS_MAX = 1_000_000
+
+
+def distinct_records(messages: DataFrame, max_repeated: int = REPEATED_KEYS_MAX) -> DataFrame:
+    """One row per topic record ``(partition, offset)``; records landed twice count once.
+
+    Copies are rare, so the payloads are not shuffled to find them: a key-only
+    aggregate (two narrow columns) finds the repeated keys, rows with other keys pass
+    through a broadcast anti-join without moving, and only the rows of repeated keys
+    are shuffled and deduplicated.  If the repeated keys are too many to broadcast, or
+    the input has fewer files than the cluster has cores (so its rows need spreading
+    before the parse anyway), all records are deduplicated by a shuffle on the key.
+    """
+    key = ["partition", "offset"]
+    if len(messages.inputFiles()) < messages.sparkSession.sparkContext.defaultParallelism:
+        return messages.repartition(*key).dropDuplicates(key)
+    repeated = (messages.select(*key).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1).select(*key))
+    if repeated.limit(max_repeated + 1).count() > max_repeated:
+        return messages.repartition(*key).dropDuplicates(key)
+    once = messages.join(F.broadcast(repeated), key, "left_anti")
+    copies = messages.join(F.broadcast(repeated), key, "left_semi").dropDuplicates(key)
+    return once.unionByName(copies)
+
+
+def classify_messages(messages: DataFrame, distinct: bool = True) -> DataFrame:
     """One classified row per topic record ``(partition, offset)``; records landed twice
     count once.  ``raw_payload`` is the value as UTF-8 text.
 
-    On an unbounded stream pass ``distinct_records=False``: a topic reader delivers each
-    offset once, and per-offset dedup would keep state for every record ever read.
+    On an unbounded stream pass ``distinct=False``: a topic reader delivers each offset
+    once, and per-offset dedup would keep state for every record ever read.
     """
-    if distinct_records:
-        # Copies are rare, so records are hash-partitioned by (partition, offset) without a
-        # map-side combine and deduplicated on the reducers.
-        messages = messages.repartition("partition", "offset").dropDuplicates(["partition", "offset"])
+    if distinct:
+        messages = distinct_records(messages)
     envelope = messages.select("partition", "offset", F.col("timestamp").alias("kafka_ingest_ts"),
                                utf8_text(F.col("value")).alias("raw_payload"))
     return classify_payload(envelope, "raw_payload").select(*schemas.CLASSIFIED_COLUMNS)

@@ -160,3 +160,14 @@ def test_quarantine_dates_corrupt_rows_by_ingest_time(spark, column):
     dates = {r["invalid_reason"]: r[column] for r in q.collect()}
     assert dates == {"temperature_c_out_of_range": dt.date(2030, 6, 1), "corrupt_json": dt.date(2030, 6, 3)}
     assert q.select(F.col(column)).schema[0].dataType.simpleString() == "date"
+
+
+def test_distinct_records_both_paths(spark):
+    t = dt.datetime(2030, 6, 3, 10, tzinfo=dt.timezone.utc)
+    rows = [(p, o, t, b"v%d" % o) for p in range(4) for o in range(50)]
+    rows += [(0, 3, t, b"v3"), (0, 3, t, b"v3"), (2, 7, t, b"v7")]
+    many = spark.createDataFrame(rows, schemas.MESSAGES).repartition(16)
+    out = ingest.distinct_records(many)
+    assert out.count() == 200 and out.select("partition", "offset").distinct().count() == 200
+    capped = ingest.distinct_records(many, max_repeated=1)
+    assert sorted(map(tuple, capped.collect())) == sorted(map(tuple, out.collect()))
