@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import tempfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -166,7 +167,10 @@ def test_distinct_records_both_paths(spark):
     t = dt.datetime(2030, 6, 3, 10, tzinfo=dt.timezone.utc)
     rows = [(p, o, t, b"v%d" % o) for p in range(4) for o in range(50)]
     rows += [(0, 3, t, b"v3"), (0, 3, t, b"v3"), (2, 7, t, b"v7")]
-    many = spark.createDataFrame(rows, schemas.MESSAGES).repartition(16)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame(rows, schemas.MESSAGES).repartition(16).write.mode("overwrite").parquet(folder)
+    many = spark.read.parquet(folder)
+    assert len(many.inputFiles()) >= spark.sparkContext.defaultParallelism
     out = ingest.distinct_records(many)
     assert out.count() == 200 and out.select("partition", "offset").distinct().count() == 200
     capped = ingest.distinct_records(many, max_repeated=1)
