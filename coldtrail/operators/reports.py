@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldtrail.functions.numeric import pct_half_even
+from coldtrail.functions.sequences import running, with_previous
+from coldtrail.functions.timeparse import seconds_between
 
 WINDOW_DURATION = "5 minutes"
 FACILITY = ("facility_id", "facility_name")
@@ -144,3 +146,43 @@ def urgent_facilities(facility_daily: DataFrame, threshold: float = 10.0) -> Dat
             .select("facility_id", "facility_name", "breach_rate_pct", "breach_events",
                     "total_processed_events", F.round("avg_temperature_c", 2).alias("avg_temp_c"),
                     F.round("max_temperature_c", 2).alias("max_temp_c"), "unique_devices_seen"))
+
+
+def breach_episodes(processed: DataFrame) -> DataFrame:
+    """Temperature excursions: per device, each maximal run of consecutive breaching
+    readings in event-time order.
+
+    An episode starts at its first breaching reading and ends at the first safe reading
+    after it (``recovered_at``); an episode still in breach at the device's last reading
+    is ``open``.  ``excursion_seconds`` runs from the start to the recovery, or to the
+    last breaching reading of an open episode.  How long a vaccine sat outside its range
+    decides whether the stock must be discarded, which the per-window rates do not show.
+
+    The ordered walk uses chunked per-device windows, so a device with a large share of
+    all readings is still spread over many tasks.
+    """
+    order = ["event_ts", "kafka_ingest_ts", "offset", "partition"]
+    d = processed.select("device_id", "facility_id", "facility_name", "temperature_c", *order,
+                         _breach().alias("_breach"))
+    hour = F.floor(F.unix_micros("event_ts") / F.lit(3_600_000_000))
+    d = with_previous(d, ["device_id"], order, ["_breach"], hour)
+    starts = F.col("_breach") & ~F.coalesce(F.col("prev__breach"), F.lit(False))
+    d = running(d, ["device_id"], order, hour, sums={"episode": starts.cast("long")})
+    d = d.filter(F.col("episode") > 0)
+    last_reading = processed.groupBy("device_id").agg(F.max("event_ts").alias("_last_ts"))
+    episodes = d.groupBy("device_id", "episode").agg(
+        F.first("facility_id", ignorenulls=True).alias("facility_id"),
+        F.first("facility_name", ignorenulls=True).alias("facility_name"),
+        F.min(F.when(F.col("_breach"), F.col("event_ts"))).alias("started_at"),
+        F.max(F.when(F.col("_breach"), F.col("event_ts"))).alias("last_breach_at"),
+        F.min(F.when(~F.col("_breach"), F.col("event_ts"))).alias("recovered_at"),
+        F.count_if(F.col("_breach")).alias("breach_readings"),
+        F.min(F.when(F.col("_breach"), F.col("temperature_c"))).alias("min_temperature_c"),
+        F.max(F.when(F.col("_breach"), F.col("temperature_c"))).alias("max_temperature_c"))
+    end = F.coalesce(F.col("recovered_at"), F.col("last_breach_at"))
+    return (episodes.join(last_reading, "device_id", "left")
+            .select("device_id", "facility_id", "facility_name", "episode", "started_at",
+                    "last_breach_at", "recovered_at", "breach_readings", "min_temperature_c",
+                    "max_temperature_c",
+                    seconds_between(end, F.col("started_at")).alias("excursion_seconds"),
+                    F.col("recovered_at").isNull().alias("open")))

@@ -89,3 +89,8 @@ def device_state_mutations(spark: SparkSession, root: str) -> DataFrame:
 def device_state_ttl(spark: SparkSession, root: str, as_of: str = STATE_AS_OF) -> DataFrame:
     """Device state as it stands at ``as_of`` with a one-hour expiry."""
     return state.state_at(telemetry.processed_events(spark, root), as_of)
+
+
+def breach_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature excursions per device: start, recovery, duration and extremes."""
+    return reports.breach_episodes(telemetry.processed_events(spark, root))

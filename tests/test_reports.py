@@ -116,3 +116,27 @@ def test_report_laws_on_dataset(spark, tiny):
     assert len(top) == 20
     rates = [r.breach_rate_pct for r in top]
     assert rates == sorted(rates, reverse=True)
+
+
+def test_breach_episodes_against_a_walk(spark, tiny):
+    rows = [("d1", "F", 4.0, "safe", at(0)), ("d1", "F", 9.0, "breach", at(1)), ("d1", "F", 9.5, "breach", at(2)),
+            ("d1", "F", 5.0, "safe", at(3)), ("d1", "F", 1.0, "breach", at(4)), ("d2", "F", 9.0, "breach", at(0))]
+    df = processed(spark, rows).withColumn("kafka_ingest_ts", F.col("event_ts")).withColumn(
+        "offset", F.lit(0).cast("long")).withColumn("partition", F.lit(0))
+    got = sorted((r.device_id, r.episode, r.breach_readings, r.excursion_seconds, r.open, r.max_temperature_c)
+                 for r in reports.breach_episodes(df).collect())
+    assert got == [("d1", 1, 2, 120.0, False, 9.5), ("d1", 2, 1, 0.0, True, 1.0), ("d2", 1, 1, 0.0, True, 9.0)]
+
+    events = telemetry.processed_events(spark, tiny)
+    ordered = sorted(events.select("device_id", "event_ts", "kafka_ingest_ts", "offset", "partition",
+                                   "breach_status").collect(),
+                     key=lambda r: (r.device_id, r.event_ts, r.kafka_ingest_ts, r.offset, r.partition))
+    expected, prev = {}, {}
+    for r in ordered:
+        breach = r.breach_status == "breach"
+        if breach and not prev.get(r.device_id, False):
+            expected[r.device_id] = expected.get(r.device_id, 0) + 1
+        prev[r.device_id] = breach
+    counts = {r.device_id: r["n"] for r in reports.breach_episodes(events).groupBy("device_id")
+              .agg(F.max("episode").alias("n")).collect()}
+    assert counts == expected
