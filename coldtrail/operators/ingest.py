@@ -66,8 +66,10 @@ def classify_payload(df: DataFrame, text_col: str) -> DataFrame:
     corrupt = (F.col("_t").isNotNull() & (F.col("_t") != "")) & (
         F.col("_p").isNull() | F.col("_p")[schemas.CORRUPT_COLUMN].isNotNull()
         | ~is_single_object(F.col("_t")))
-    out = parsed.select(
-        *keep, *[F.col("_p")[c].alias(c) for c in schemas.PAYLOAD_COLUMNS], corrupt.alias("_corrupt"))
+    # A corrupt payload's fields are left empty rather than half-parsed.
+    out = parsed.withColumn("_corrupt", corrupt).select(
+        *keep, *[F.when(~F.col("_corrupt"), F.col("_p")[c]).alias(c) for c in schemas.PAYLOAD_COLUMNS],
+        "_corrupt")
     out = out.withColumn("event_ts", parse_wire_timestamp(F.col("event_time")))
     out = out.withColumn("invalid_reason", validation_reason(out, F.col("_corrupt"))).drop("_corrupt")
     return out

@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -44,8 +44,12 @@ def _norm(v):
     return v
 
 
+def _coarse(row):
+    return repr(tuple(round(x, 3) if isinstance(x, float) else x for x in row))
+
+
 def rows_of(records) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in records), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in records), key=_coarse)
 
 
 def spark_rows(df) -> list[tuple]:
@@ -58,11 +62,18 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, rows_of(cur.fetchall())
 
 
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(spark_df, con, sql: str) -> None:
     cols, expected = duck_rows(con, sql)
     assert spark_df.columns == cols
     got = spark_rows(spark_df)
-    assert len(got) == len(expected)
-    missing = [r for r in expected if r not in set(got)]
-    extra = [r for r in got if r not in set(expected)]
-    assert not missing and not extra, f"missing {missing[:3]} extra {extra[:3]}"
+    assert len(got) == len(expected), (len(got), len(expected))
+    diffs = [(g, e) for g, e in zip(got, expected) if not _same(g, e)]
+    assert not diffs, f"{len(diffs)} rows differ, first {diffs[:2]}"
