@@ -29,8 +29,9 @@ def evaluate_once(value: Column) -> Column:
 
     Catalyst rewrites a filter on a derived column into the expressions that derive it
     and pushes it below their projection.  For a JSON parse that means one parse per
-    referenced field.  A (never taken) random branch makes the projection
-    non-deterministic, which keeps filters above it, so the parse runs once per row.
+    referenced field.  A condition on a random number that always holds makes the
+    projection non-deterministic, which keeps filters above it, so the parse runs once
+    per row.
     """
     return F.when(F.rand(0) >= 0, value)
 
