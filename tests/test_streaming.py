@@ -46,7 +46,7 @@ def everything(spark, folder):
     return spark.read.parquet(folder)
 
 
-def run(spark, topic, root, crashes=()):
+def run(spark, topic, root, crashes=(), dedup_state="store"):
     pending = set(crashes)
 
     def on_written(output, batch_id):
@@ -54,7 +54,8 @@ def run(spark, topic, root, crashes=()):
             pending.discard((output, batch_id))
             raise RuntimeError("stopped for the test")
 
-    handler = TelemetryStream(spark, lookup(spark), StreamPaths(root), on_written=on_written)
+    handler = TelemetryStream(spark, lookup(spark), StreamPaths(root), on_written=on_written,
+                              dedup_state=dedup_state)
     for _ in range(len(crashes) + 1):
         query = start_stream(spark, topic, handler, max_per_trigger=1)
         try:
@@ -82,10 +83,11 @@ def keys(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-@pytest.mark.parametrize("crashes", [(), (("processed", 1), ("state", 2))])
-def test_stream_equals_batch_and_survives_restarts(spark, topic, crashes):
+@pytest.mark.parametrize("crashes,dedup_state", [((), "store"), ((("processed", 1), ("state", 2)), "store"),
+                                                 ((("processed", 1),), "table")])
+def test_stream_equals_batch_and_survives_restarts(spark, topic, crashes, dedup_state):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    handler = run(spark, topic, root, crashes)
+    handler = run(spark, topic, root, crashes, dedup_state)
     processed, quarantine = batch_results(spark, topic)
     archived = spark.read.parquet(handler.paths.processed)
     assert keys(archived, ["event_id", "partition", "offset"]) == keys(processed, ["event_id", "partition", "offset"])
