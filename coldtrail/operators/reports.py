@@ -142,7 +142,7 @@ def audit_report(audit_daily: DataFrame) -> DataFrame:
 def urgent_facilities(facility_daily: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Facility-days with a breach percentage above ``threshold``, highest first."""
     return (facility_daily.filter(F.col("breach_rate_pct") > threshold)
-            .orderBy(F.desc("breach_rate_pct"), F.desc("event_date"), "facility_id")
+            .orderBy(F.desc("breach_rate_pct"), F.desc("event_date"), "facility_id", "facility_name")
             .select("facility_id", "facility_name", "breach_rate_pct", "breach_events",
                     "total_processed_events", F.round("avg_temperature_c", 2).alias("avg_temp_c"),
                     F.round("max_temperature_c", 2).alias("max_temp_c"), "unique_devices_seen"))
