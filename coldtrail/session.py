@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,11 +41,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, archives and lineage cuts live below it, because executors
-    can be lost at any time and only shared storage survives that.
+    can be lost at any time and only shared storage survives that.  A session whose
+    executors run inside the driver process gets a temporary folder if none is named.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
