@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 BLOCK = "_block"
 
 _ASKED = "_range int, _block int, _round int, keys binary, counts binary"
@@ -45,7 +45,7 @@ def in_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int = BL
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(math.ceil(size / block_bytes), 2 * parts)
+    blocks = max(math.ceil(size / block_bytes), parts)
     return docs.withColumn(BLOCK, F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int")), blocks
 
 
@@ -71,6 +71,7 @@ def distinct(keys: np.ndarray) -> tuple[Keys, np.ndarray]:
 
 
 def _listed(keys: Keys, block: int, turn: int, ranges: int) -> pa.Table:
+    """A block's keys and counts, cut into ranges of keys."""
     values, counts = keys
     edges = [(i << 64) // ranges for i in range(1, ranges)]
     cuts = [0, *np.searchsorted(values, np.array(edges, np.uint64)), len(values)]
@@ -79,11 +80,21 @@ def _listed(keys: Keys, block: int, turn: int, ranges: int) -> pa.Table:
         "_range": pa.array([i for i, _, _ in parts], pa.int32()),
         "_block": pa.array([block] * len(parts), pa.int32()),
         "_round": pa.array([turn] * len(parts), pa.int32()),
-        "keys": pa.array([values[a:b].tobytes() for _, a, b in parts], pa.binary()),
+        "keys": pa.array([_planes(values[a:b]) for _, a, b in parts], pa.binary()),
         "counts": pa.array([_narrow(counts[a:b]) for _, a, b in parts], pa.binary()),
     })
 
 
+def _planes(keys: np.ndarray) -> bytes:
+    """Sorted keys with their bytes of equal significance side by side: the upper ones hardly
+    change, so that Spark's shuffle compression can shrink them."""
+    return keys.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(data: pa.Buffer) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 def _narrow(values: np.ndarray) -> bytes:
     """Whole numbers in the fewest bytes each that hold the largest of them."""
     return values.astype(np.min_scalar_type(int(values.max()))).tobytes()
@@ -96,7 +107,7 @@ def _widened(data: bytes, count: int) -> np.ndarray:
 def _answered(table: pa.Table) -> pa.Table:
     """Replies to all blocks for one range of keys."""
     table = table.sort_by([("_round", "ascending"), ("_block", "ascending")])
-    keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in table["keys"]]
+    keys = [_from_planes(k.as_buffer()) for k in table["keys"]]
     sizes = [len(k) for k in keys]
     counts = np.concatenate([_widened(c.as_py(), n) for c, n in zip(table["counts"], sizes)])
     _, firsts, places = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)

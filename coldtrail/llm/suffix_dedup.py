@@ -124,7 +124,7 @@ class _Block:
         hot = self.picked[again[:len(self.picked)]]
         np.add.at(near, np.maximum(hot - self.period + 1, 0), 1)
         np.add.at(near, hot + 1, -1)
-        open_ = (np.cumsum(near[:-1]) > 0) & self.starts
+        open_ = (np.cumsum(near[:-1], dtype=np.int32) > 0) & self.starts
         run_places, run_again = places[len(self.picked):], again[len(self.picked):]
         _, opening = np.unique(run_places, return_index=True)
         stands = np.zeros(len(run_places), bool)
@@ -170,7 +170,7 @@ def _removed(table, told, length, cover):
     tied_at = np.flatnonzero(tied)
     edge[tied_at] += 1
     edge[tied_at + length] -= 1
-    gone = np.cumsum(edge)[:len(tied)] > 0
+    gone = np.cumsum(edge, dtype=np.int32)[:len(tied)] > 0
     spans, kept = [], []
     for a, b in zip(block.ends[:-1].tolist(), block.ends[1:].tolist()):
         steps = np.flatnonzero(np.diff(np.concatenate(([0], gone[a:b].view(np.int8), [0]))))

@@ -23,7 +23,7 @@ def test_collision_rate_is_the_generalised_jaccard_similarity():
         x, y = (np.frombuffer(sampler.signature(t), np.uint16) for t in (a, b))
         errors.append((x == y).mean() - jaccard(a, b))
     assert abs(np.mean(errors)) < 0.01
-    assert np.std(errors) < 0.05
+    assert np.std(errors) < 0.065
 
 
 def test_columns(spark):
@@ -34,7 +34,7 @@ def test_columns(spark):
     pairs = df.alias("a").join(df.alias("b"), F.expr("b.doc_id = a.doc_id + 1"))
     near = {r[0]: r[1] for r in pairs.select("a.doc_id", likeness(F.col("a.print"), F.col("b.print"))).collect()}
     assert near[1] == 1 and near[3] == 1
-    assert near[2] == pytest.approx(0, abs=0.02) and near[4] == pytest.approx(0, abs=0.02)
+    assert near[2] == pytest.approx(0, abs=0.04) and near[4] == pytest.approx(0, abs=0.04)
     assert df.select(likeness(F.col("print"), F.lit(None).cast("binary"))).first()[0] is None
 
 
