@@ -19,15 +19,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
-from coldtrail.llm.hashing import scatter
+from coldtrail.llm.hashing import combine, scatter
 
-SAMPLES = 64
+SAMPLES = 128
 KEPT_TERMS = 1 << 16  # weighted terms whose ranks a task keeps at hand
 
 
-def _uniform(bits: np.ndarray) -> np.ndarray:
-    """Numbers in (0, 1) from the low 32 bits."""
-    return ((bits & np.uint64(0xFFFFFFFF)).astype(np.float64) + 0.5) * 2.0 ** -32
+def _gamma_quantiles() -> np.ndarray:
+    """The Gamma(2, 1) distribution's values at the middles of 65,536 equal shares, rounded so
+    that all machines have the same."""
+    values = np.geomspace(1e-4, 50, 1 << 19)
+    shares = -np.expm1(-values) - values * np.exp(-values)
+    return np.round(np.interp((np.arange(1 << 16) + 0.5) / (1 << 16), shares, values), 6)
+
+
+GAMMA = _gamma_quantiles()
+LOG_GAMMA = np.round(np.log(GAMMA), 5).astype(np.float32)
+PER_GAMMA = (1 / GAMMA).astype(np.float32)
+GAMMA = GAMMA.astype(np.float32)
+OFFSETS = scatter(np.arange(1, SAMPLES + 1, dtype=np.uint64))
 
 
 def ranks(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -36,15 +46,17 @@ def ranks(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     ``terms`` are 64-bit digests.  A rank stays the same over a range of weights, so that
     equal samples of texts with slightly different weights are equal numbers.
     """
-    draws = np.arange(1, 3 * SAMPLES + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-    draws = scatter(terms[:, None] + draws[None, :])
-    first, second, third = draws[:, :SAMPLES], draws[:, SAMPLES:2 * SAMPLES], draws[:, 2 * SAMPLES:]
-    upper = np.uint64(32)
-    r = -np.log(_uniform(first) * _uniform(first >> upper))      # Gamma(2, 1)
-    c = -np.log(_uniform(second) * _uniform(second >> upper))    # Gamma(2, 1)
-    beta = _uniform(third)
-    step = np.floor(np.log(weights)[:, None] / r + beta)
-    return (np.log(c) - r * (step - beta + 1)).astype(np.float32)
+    draws = combine(terms[:, None] ^ OFFSETS[None, :], OFFSETS[None, :])
+    draws ^= draws >> np.uint64(32)
+    draws = draws.view(np.uint16).reshape(len(terms), SAMPLES, 4)
+    beta = (draws[:, :, 2] + np.float32(0.5)) * np.float32(2.0 ** -16)
+    step = np.log(weights).astype(np.float32)[:, None] * PER_GAMMA[draws[:, :, 0]]
+    step += beta
+    np.floor(step, out=step)
+    step -= beta
+    step += 1
+    step *= GAMMA[draws[:, :, 0]]
+    return LOG_GAMMA[draws[:, :, 1]] - step
 
 
 class _Sampler:
@@ -104,5 +116,5 @@ def fingerprint(text: Column) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal samples of two signatures: an estimate of their texts' generalised
-    Jaccard similarity, with a standard error of at most 0.063; null if either is null."""
+    Jaccard similarity, with a standard error of at most 0.045; null if either is null."""
     return _likeness(a, b)
