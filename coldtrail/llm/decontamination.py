@@ -117,7 +117,7 @@ def _item_blocks(benchmark: DataFrame, min_chars: int) -> Iterator[list[tuple[in
         yield block
 
 
-def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_error: float = 0.1,
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_error: float = 0.08,
                          min_chars: int = 30) -> DataFrame:
     """One row per document and test item that it contains: ``doc_id, item_id, edits`` and
     ``end``, where the best match ends in the levelled text.

@@ -66,7 +66,7 @@ def _predict(model, rows: _Rows, earlier: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(bias + rows.times(weights) + earlier @ chained, -30, 30)))
 
 
-def _fit(rows: list[np.ndarray], earlier: np.ndarray, labels: np.ndarray, size: int, steps: int = 300):
+def _fit(rows: list[np.ndarray], earlier: np.ndarray, labels: np.ndarray, size: int, steps: int = 200):
     """Logistic regression with a small quadratic penalty, by Adam's gradient steps."""
     data, chained = _Rows(rows), earlier.shape[1]
     theta = np.zeros(1 + size + chained)

@@ -21,7 +21,7 @@ from pyspark.sql.types import BinaryType, DoubleType
 
 from coldtrail.llm.hashing import combine, scatter
 
-SAMPLES = 128
+SAMPLES = 64
 KEPT_TERMS = 1 << 16  # weighted terms whose ranks a task keeps at hand
 
 
@@ -116,5 +116,5 @@ def fingerprint(text: Column) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal samples of two signatures: an estimate of their texts' generalised
-    Jaccard similarity, with a standard error of at most 0.045; null if either is null."""
+    Jaccard similarity, with a standard error of at most 0.063; null if either is null."""
     return _likeness(a, b)

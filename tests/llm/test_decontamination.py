@@ -37,10 +37,10 @@ def test_finds_items_within_the_error_budget_only(spark):
     for d in range(150):
         item = items[rng.randrange(30)]
         size = len(level(item[1]))
-        edits = rng.choice([0, 0, size // 20, size // 11, size // 3])
+        edits = rng.choice([0, 0, size // 20, size // 13, size // 3])
         docs.append((d, f"{prose(50)}\n{edited(rng, item[1], edits)}  {prose(50)} the", d))
         away = by_table(level(item[1]), level(docs[-1][1]))
-        if away <= int(size * 0.1):
+        if away <= int(size * 0.08):
             allowed[d, item[0]] = away
     docs += [(500, None, 0), (501, "", 0), (502, prose(20_000), 0)]
     found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string, item_id int"),
