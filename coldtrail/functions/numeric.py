@@ -37,8 +37,11 @@ def round_scaled_half_even(value: Column, places: int = 2) -> Column:
 
 
 def pct_half_even(numerator: Column, denominator: Column, places: int = 2) -> Column:
-    """``n / d * 100`` rounded as array libraries do; null when ``d`` is zero or null."""
-    return round_scaled_half_even(F.try_divide(numerator, denominator) * F.lit(100.0), places)
+    """``100 * n / d`` rounded half to even; null when ``d`` is zero or null.
+
+    Multiplying first keeps ties exact: 23 of 160 is 14.375 and gives 14.38.
+    """
+    return round_scaled_half_even(F.try_divide(numerator * F.lit(100.0), denominator), places)
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:

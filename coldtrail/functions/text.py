@@ -29,11 +29,11 @@ def evaluate_once(value: Column) -> Column:
 
     Catalyst rewrites a filter on a derived column into the expressions that derive it
     and pushes it below their projection.  For a JSON parse that means one parse per
-    referenced field.  A condition on a random number that always holds makes the
-    projection non-deterministic, which keeps filters above it, so the parse runs once
-    per row.
+    referenced field.  A condition on a random number that always holds (but that the
+    optimizer does not fold) makes the projection non-deterministic, which keeps filters
+    above it, so the parse runs once per row.
     """
-    return F.when(F.rand(0) >= 0, value)
+    return F.when(F.rand(0) + 1.0 > 0, value)
 
 
 def parse_payload(text: Column) -> Column:
@@ -41,8 +41,30 @@ def parse_payload(text: Column) -> Column:
     return F.from_json(text, schemas.PAYLOAD, JSON_OPTIONS)
 
 
-def _char_count(text: Column, char: str) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
+# Members whose JSON value is text (a number gives its text), and a cheap sign that one of
+# them may be something else, or that a number is quoted ("NaN" and "Infinity" would pass as numbers).  A quote inside a
+# string literal is escaped, so text inside strings never matches.
+_TEXT_MEMBERS = ("event_id", "device_id", "event_time", "replay_sent_at")
+_SUSPECT = (r'"(?:' + "|".join(_TEXT_MEMBERS) + r')"[ \t\r\n]*:[ \t\r\n]*[tf{\[]'
+            r'|"temperature_c"[ \t\r\n]*:[ \t\r\n]*"')
+
+
+def has_wrong_type(text: Column) -> Column:
+    """True when a text member of a JSON object is a boolean, an object or an array, or its
+    temperature is a string.
+
+    The JSON reader turns any value into text when text is asked for.  Only suspicious
+    payloads are parsed again, with their types.
+    """
+    typed = F.try_parse_json(text)
+
+    def type_of(member: str) -> Column:
+        return F.coalesce(F.schema_of_variant(F.try_variant_get(typed, f"$.{member}", "variant")), F.lit("VOID"))
+
+    wrong = type_of("temperature_c") == "STRING"
+    for member in _TEXT_MEMBERS:
+        wrong = wrong | type_of(member).rlike("^(BOOLEAN|OBJECT|ARRAY)")
+    return F.when(text.rlike(_SUSPECT), wrong).otherwise(F.lit(False))
 
 
 def is_single_object(text: Column) -> Column:

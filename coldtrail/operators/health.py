@@ -42,8 +42,7 @@ def batch_counts(classified: DataFrame, lookup: DataFrame) -> DataFrame:
         F.count_if(F.col("invalid_reason").isNull()).alias("valid_count"),
         F.count_if(F.col("invalid_reason").isNotNull()).alias("rule_failures"))
     kept = ingest.deduplicate_events(ingest.split_valid(classified)[0])
-    known = ingest.bounded_broadcast(lookup.select(
-        "device_id", "min_temp_c", "max_temp_c", F.lit(True).alias("_known")))
+    known = lookup.select("device_id", "min_temp_c", "max_temp_c", F.lit(True).alias("_known"))
     labelled = ingest.classify_breach(
         with_batch(kept).join(known, "device_id", "left")
         .withColumn("_known", F.coalesce(F.col("_known"), F.lit(False))))

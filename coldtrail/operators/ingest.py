@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldtrail import schemas
-from coldtrail.functions.text import (evaluate_once, is_single_object, parse_payload,
-                                     trim_json_space, utf8_text)
+from coldtrail.functions.text import (evaluate_once, has_wrong_type, is_single_object,
+                                     parse_payload, trim_json_space, utf8_text)
 from coldtrail.functions.timeparse import parse_wire_timestamp, seconds_between, utc_date
 
 # Validation rules in priority order: the first failing rule names the reject reason.
@@ -18,9 +18,6 @@ UNKNOWN_DEVICE = "unknown_device"
 TEMPERATURE_RANGE = (-20.0, 30.0)
 BATTERY_RANGE = (0, 100)
 
-# Largest lookup that is broadcast to every task; a bigger one is joined by shuffle.
-BROADCAST_MAX_ROWS = 500_000
-
 
 def _missing_id(c: Column) -> Column:
     return c.isNull() | (F.trim(c) == "")
@@ -65,7 +62,7 @@ def classify_payload(df: DataFrame, text_col: str) -> DataFrame:
               .withColumn("_p", parse_payload(evaluate_once(F.col(text_col)))))
     corrupt = (F.col("_t").isNotNull() & (F.col("_t") != "")) & (
         F.col("_p").isNull() | F.col("_p")[schemas.CORRUPT_COLUMN].isNotNull()
-        | ~is_single_object(F.col("_t")))
+        | ~is_single_object(F.col("_t")) | has_wrong_type(F.col("_t")))
     # A corrupt payload's fields are left empty rather than half-parsed.
     out = parsed.withColumn("_corrupt", corrupt).select(
         *keep, *[F.when(~F.col("_corrupt"), F.col("_p")[c]).alias(c) for c in schemas.PAYLOAD_COLUMNS],
@@ -75,30 +72,13 @@ def classify_payload(df: DataFrame, text_col: str) -> DataFrame:
     return out
 
 
-# Most repeated topic-record keys a job collects into a broadcast filter.
-REPEATED_KEYS_MAX = 1_000_000
-
-
-def distinct_records(messages: DataFrame, max_repeated: int = REPEATED_KEYS_MAX) -> DataFrame:
+def distinct_records(messages: DataFrame) -> DataFrame:
     """One row per topic record ``(partition, offset)``; records landed twice count once.
 
-    Copies are rare, so the payloads are not shuffled to find them: a key-only
-    aggregate (two narrow columns) finds the repeated keys, rows with other keys pass
-    through a broadcast anti-join without moving, and only the rows of repeated keys
-    are shuffled and deduplicated.  If the repeated keys are too many to broadcast, or
-    the input has fewer files than the cluster has cores (so its rows need spreading
-    before the parse anyway), all records are deduplicated by a shuffle on the key.
+    The shuffle on the record's key also spreads the parse that follows evenly, however
+    few or large the input files are.
     """
-    key = ["partition", "offset"]
-    if len(messages.inputFiles()) < messages.sparkSession.sparkContext.defaultParallelism:
-        return messages.repartition(*key).dropDuplicates(key)
-    repeated = (messages.select(*key).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") > 1).select(*key))
-    if repeated.limit(max_repeated + 1).count() > max_repeated:
-        return messages.repartition(*key).dropDuplicates(key)
-    once = messages.join(F.broadcast(repeated), key, "left_anti")
-    copies = messages.join(F.broadcast(repeated), key, "left_semi").dropDuplicates(key)
-    return once.unionByName(copies)
+    return messages.dropDuplicates(["partition", "offset"])
 
 
 def classify_messages(messages: DataFrame, distinct: bool = True) -> DataFrame:
@@ -154,18 +134,16 @@ def load_device_registry(registry: DataFrame) -> DataFrame:
 
 
 def device_lookup(registry: DataFrame) -> DataFrame:
-    """The usable lookup: exactly one row per device id."""
-    return (load_device_registry(registry).filter(F.col("status") == "loaded")
-            .select(*schemas.LOOKUP_COLUMNS))
+    """The usable lookup: exactly one row per device id.
 
-
-def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``lookup`` marked for broadcast when it has at most ``max_rows`` rows, else as is
-    (Spark then shuffles both sides, with adaptive skew handling)."""
-    if lookup.isStreaming:
-        return lookup
-    small = lookup.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(lookup) if small else lookup
+    One aggregate over the registry, so that Spark can tell the lookup's size from the
+    registry's and broadcasts it where that is small enough.
+    """
+    rest = [c for c in schemas.LOOKUP_COLUMNS if c != "device_id"]
+    return (registry.select(*schemas.LOOKUP_COLUMNS).distinct().groupBy("device_id")
+            .agg(F.count(F.lit(1)).alias("_rows"), F.first(F.struct(*rest)).alias("_row"))
+            .filter((F.col("_rows") == 1) & F.col("device_id").isNotNull())
+            .select("device_id", "_row.*").select(*schemas.LOOKUP_COLUMNS))
 
 
 def classify_breach(enriched: DataFrame) -> DataFrame:
@@ -188,11 +166,12 @@ def processed_events(deduplicated: DataFrame, lookup: DataFrame, *,
                      keep: Sequence[str] = ()) -> DataFrame:
     """Deduplicated readings of known devices, enriched and classified.
 
-    ``lookup`` must hold one row per device (see :func:`device_lookup`).
+    ``lookup`` must hold one row per device (see :func:`device_lookup`).  Columns that
+    ``deduplicated`` lacks are left out.
     """
-    enriched = deduplicated.join(bounded_broadcast(lookup), "device_id", "inner")
+    enriched = deduplicated.join(lookup, "device_id", "inner")
     out = derive_event_fields(classify_breach(enriched))
-    return out.select(*keep, *schemas.PROCESSED_COLUMNS)
+    return out.select(*keep, *[c for c in schemas.PROCESSED_COLUMNS if c in out.columns])
 
 
 def quarantine_event_date(df: DataFrame) -> Column:
@@ -204,7 +183,7 @@ def quarantine_event_date(df: DataFrame) -> Column:
 
 def unknown_devices(deduplicated: DataFrame, lookup: DataFrame) -> DataFrame:
     """Deduplicated valid readings whose device is not in the lookup, as rejects."""
-    return (deduplicated.join(bounded_broadcast(lookup.select("device_id")), "device_id", "left_anti")
+    return (deduplicated.join(lookup.select("device_id"), "device_id", "left_anti")
             .withColumn("invalid_reason", F.lit(UNKNOWN_DEVICE)))
 
 
@@ -221,7 +200,7 @@ def quarantine_records(classified: DataFrame, deduplicated: DataFrame, lookup: D
 def lookup_coverage(classified: DataFrame, lookup: DataFrame) -> DataFrame:
     """Device ids with valid readings (before deduplication) but no usable lookup row."""
     valid, _ = split_valid(classified)
-    return (valid.join(bounded_broadcast(lookup.select("device_id")), "device_id", "left_anti")
+    return (valid.join(lookup.select("device_id"), "device_id", "left_anti")
             .groupBy("device_id")
             .agg(F.count(F.lit(1)).alias("events"),
                  F.count_distinct("event_id").alias("distinct_event_ids"),

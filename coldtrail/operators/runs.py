@@ -230,7 +230,7 @@ def run_quality_rates(report: DataFrame) -> DataFrame:
     n = F.col("input_events")
 
     def rate(c: str) -> Column:
-        return F.when(n > 0, round_half_even(F.col(c) / n * 100.0, 2))
+        return F.when(n > 0, round_half_even(F.col(c) * 100.0 / n, 2))
 
     return report.select("run_id", "input_events",
                          rate("invalid_events").alias("invalid_rate_pct"),

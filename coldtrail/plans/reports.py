@@ -13,22 +13,22 @@ STATE_AS_OF = "2030-06-17 00:00:00"
 
 def breach_windows(spark: SparkSession, root: str) -> DataFrame:
     """Per facility and 5-minute event-time window: readings, breaches, breach fraction."""
-    return reports.breach_windows(telemetry.processed_events(spark, root))
+    return reports.breach_windows(telemetry.processed_readings(spark, root))
 
 
 def device_breach_windows(spark: SparkSession, root: str) -> DataFrame:
     """Device windows with at least one breach, the audit's window input."""
-    return reports.device_breach_windows(telemetry.processed_events(spark, root))
+    return reports.device_breach_windows(telemetry.processed_readings(spark, root))
 
 
 def daily_facility_compliance(spark: SparkSession, root: str) -> DataFrame:
     """Facility-day compliance summary."""
-    return reports.daily_facility_compliance(telemetry.processed_events(spark, root))
+    return reports.daily_facility_compliance(telemetry.processed_readings(spark, root))
 
 
 def daily_device_compliance(spark: SparkSession, root: str) -> DataFrame:
     """Device-day compliance summary."""
-    return reports.daily_device_compliance(telemetry.processed_events(spark, root))
+    return reports.daily_device_compliance(telemetry.processed_readings(spark, root))
 
 
 def invalid_reason_breakdown(spark: SparkSession, root: str) -> DataFrame:
@@ -93,4 +93,4 @@ def device_state_ttl(spark: SparkSession, root: str, as_of: str = STATE_AS_OF) -
 
 def breach_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Temperature excursions per device: start, recovery, duration and extremes."""
-    return reports.breach_episodes(telemetry.processed_events(spark, root))
+    return reports.breach_episodes(telemetry.processed_readings(spark, root))

@@ -44,6 +44,13 @@ def processed_events(spark: SparkSession, root: str) -> DataFrame:
     return ingest.processed_events(deduplicate_events(spark, root), lookup(spark, root))
 
 
+def processed_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Processed events without their raw text, for reports: the text, by far the widest
+    column, stays out of the shuffles."""
+    valid = valid_messages(spark, root).drop("raw_payload")
+    return ingest.processed_events(ingest.deduplicate_events(valid), lookup(spark, root))
+
+
 def quarantine_records(spark: SparkSession, root: str) -> DataFrame:
     """All rejected messages with their reason."""
     classified = classify_messages(spark, root)

@@ -1,6 +1,5 @@
 import datetime as dt
 import os
-import tempfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -163,15 +162,32 @@ def test_quarantine_dates_corrupt_rows_by_ingest_time(spark, column):
     assert q.select(F.col(column)).schema[0].dataType.simpleString() == "date"
 
 
-def test_distinct_records_both_paths(spark):
+def test_distinct_records(spark):
     t = dt.datetime(2030, 6, 3, 10, tzinfo=dt.timezone.utc)
     rows = [(p, o, t, b"v%d" % o) for p in range(4) for o in range(50)]
     rows += [(0, 3, t, b"v3"), (0, 3, t, b"v3"), (2, 7, t, b"v7")]
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    spark.createDataFrame(rows, schemas.MESSAGES).repartition(16).write.mode("overwrite").parquet(folder)
-    many = spark.read.parquet(folder)
-    assert len(many.inputFiles()) >= spark.sparkContext.defaultParallelism
-    out = ingest.distinct_records(many)
-    assert out.count() == 200 and out.select("partition", "offset").distinct().count() == 200
-    capped = ingest.distinct_records(many, max_repeated=1)
-    assert sorted(map(tuple, capped.collect())) == sorted(map(tuple, out.collect()))
+    out = ingest.distinct_records(spark.createDataFrame(rows, schemas.MESSAGES).repartition(16))
+    assert sorted((r.partition, r.offset) for r in out.collect()) == [(p, o) for p in range(4) for o in range(50)]
+
+
+MEMBERS = {"event_id": '"a"', "device_id": '"D"', "event_time": '"2030-06-03T10:00:00Z"', "temperature_c": "4",
+        "door_open": "false", "battery_pct": "50"}
+
+
+@pytest.mark.parametrize("changes, reason", [
+    ({}, None), ({"event_id": "true"}, "corrupt_json"), ({"event_id": "7"}, None),
+    ({"event_id": '{"x":1}'}, "corrupt_json"), ({"device_id": "[1]"}, "corrupt_json"),
+    ({"temperature_c": '"NaN"'}, "corrupt_json"), ({"temperature_c": '"Infinity"'}, "corrupt_json"),
+    ({"event_id": "null"}, "missing_event_id"), ({"temperature_c": "null"}, "missing_temperature_c"),
+    ({"note": r'"a \"event_id\": 5 inside a text"'}, None), ({"extra": '{"event_id":5}'}, None)])
+def test_members_need_their_json_type(spark, changes, reason):
+    text = "{" + ", ".join(f'"{k}" : {v}' for k, v in {**MEMBERS, **changes}.items()) + "}"
+    row = ingest.classify_payload(spark.createDataFrame([(text,)], "line string"), "line").first()
+    assert row.invalid_reason == reason
+
+
+def test_reports_parse_once_and_shuffle_no_raw_text(spark, tiny):
+    from coldtrail.plans import reports
+    plan = reports.breach_windows(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+    assert not any("raw_payload" in line for line in plan.splitlines() if "min_by" in line)

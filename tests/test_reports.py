@@ -140,3 +140,9 @@ def test_breach_episodes_against_a_walk(spark, tiny):
     counts = {r.device_id: r["n"] for r in reports.breach_episodes(events).groupBy("device_id")
               .agg(F.max("episode").alias("n")).collect()}
     assert counts == expected
+
+
+def test_percentage_ties_round_to_even_on_the_exact_value(spark):
+    from coldtrail.functions.numeric import pct_half_even
+    row = spark.sql("select 23 n, 160 d").select(pct_half_even(F.col("n"), F.col("d")).alias("p")).first()
+    assert row.p == 14.38
