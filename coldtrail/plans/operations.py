@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coldtrail.operators import monitoring, runs
+from coldtrail.session import new_work_dir
+from coldtrail.sinks.archive import write_run_reports
 from coldtrail.sources.tables import read_table
 
 
@@ -101,15 +103,22 @@ def archive_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluation_run_report(spark: SparkSession, root: str) -> DataFrame:
-    """One report row per evaluation run with logs."""
+    """One report row per evaluation run with logs, stored per run and read back."""
+    report, path = run_reports(spark, root), new_work_dir(spark, "run-reports")
+    write_run_reports(report, path)
+    return spark.read.schema(report.schema).parquet(path).select(report.columns)
+
+
+def run_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The report rows themselves, for jobs that go on from them."""
     return runs.run_report(evaluation_runs(spark, root), log_lines(spark, root), listing(spark, root))
 
 
 def run_quality_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per run: invalid, deduplicated and processed shares of the input."""
-    return runs.run_quality_rates(evaluation_run_report(spark, root))
+    return runs.run_quality_rates(run_reports(spark, root))
 
 
 def compare_runs(spark: SparkSession, root: str) -> DataFrame:
     """Per pipeline and scenario: trial statistics and split-over-baseline improvement."""
-    return runs.compare_runs(evaluation_run_report(spark, root), evaluation_runs(spark, root))
+    return runs.compare_runs(run_reports(spark, root), evaluation_runs(spark, root))

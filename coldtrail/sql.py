@@ -2,7 +2,8 @@
 
 Each ``coldtrail/plans/sql/<job>.sql`` computes what the job of the same name returns,
 over the dataset tables registered as views under their own names.  The tests compare
-each job with its SQL.
+each job with its SQL.  ``{readings}`` in a statement stands for the common table
+expressions of ``coldtrail/plans/readings.sql``: messages from payload to daily figures.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from importlib import resources
 
 
 def oracle_queries() -> dict[str, str]:
-    folder = resources.files("coldtrail.plans") / "sql"
-    return {p.name[:-4]: p.read_text() for p in sorted(folder.iterdir(), key=lambda p: p.name)
+    plans = resources.files("coldtrail.plans")
+    folder, readings = plans / "sql", (plans / "readings.sql").read_text()
+    return {p.name[:-4]: p.read_text().replace("{readings}", readings) for p in sorted(folder.iterdir(), key=lambda p: p.name)
             if p.name.endswith(".sql")}

@@ -22,8 +22,8 @@ def stream_late_data(valid: DataFrame, delay: str, policy: str = "drop") -> Data
     """``drop``: discard readings behind the event-time watermark (Spark counts them in
     ``numRowsDroppedByWatermark``).  ``keep``: accept any lateness.
 
-    Dropping uses deduplication on the message key, which removes nothing else: each
-    ``(partition, offset)`` is one message.
+    Dropping uses deduplication on the message key ``(partition, offset)``, so a record that
+    was landed twice passes once; :func:`late_rows` counts the late readings alone.
     """
     if policy == "keep":
         return valid
@@ -33,6 +33,13 @@ def stream_late_data(valid: DataFrame, delay: str, policy: str = "drop") -> Data
             .dropDuplicatesWithinWatermark(["partition", "offset"]))
 
 
+def late_rows(query) -> int:
+    """Readings that a query dropped behind its watermark, over the batches whose progress
+    Spark still holds (``spark.sql.streaming.numRecentProgressUpdates``)."""
+    return sum(operator["numRowsDroppedByWatermark"] for progress in query.recentProgress
+               for operator in progress["stateOperators"])
+
+
 def stream_breach_windows(processed: DataFrame, delay: str | None,
                           duration: str = reports.WINDOW_DURATION) -> DataFrame:
     """Facility breach windows in append mode: each window is emitted once, when the

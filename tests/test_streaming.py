@@ -9,7 +9,7 @@ from coldtrail import schemas
 from coldtrail.operators import ingest, state
 from coldtrail.streaming import watermark
 from coldtrail.streaming.pipeline import (StreamPaths, TelemetryStream, archive_counts,
-                                          final_device_state, start_stream)
+                                          final_device_state, start_hot_and_cold, start_stream)
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2030, 6, 3, 10, 0, 0, tzinfo=UTC)
@@ -24,13 +24,13 @@ BATCHES = [
 ]
 
 
-def stage(spark, folder):
+def stage(spark, folder, batches=BATCHES, minutes_apart=10):
     offset = 0
-    for i, batch in enumerate(BATCHES):
+    for i, batch in enumerate(batches):
         rows = []
         for event, device, minute, temp in batch:
             when = (T0 + dt.timedelta(minutes=minute)).strftime("%Y-%m-%dT%H:%M:%SZ")
-            rows.append((offset % 2, offset, T0 + dt.timedelta(minutes=10 * i, seconds=offset),
+            rows.append((offset % 2, offset, T0 + dt.timedelta(minutes=minutes_apart * i, seconds=offset),
                          (MSG % (event, device, when, temp)).encode()))
             offset += 1
         spark.createDataFrame(rows, schemas.MESSAGES).coalesce(1).write.parquet(os.path.join(folder, f"b{i}"))
@@ -118,3 +118,64 @@ def test_watermarked_dedup_and_late_policy(spark, topic):
     ids = sorted(r.event_id for r in spark.read.parquet(out).collect())
     assert ids == ["e1", "e3", "e4", "e5", "e6"]
     assert state.STATE_TTL_SECONDS == 3600
+
+
+def test_silent_device_leaves_state_and_active_breaches(spark):
+    # Readings made up for the test: device d breaches once and falls silent.
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    topic = stage(spark, os.path.join(root, "topic"), [
+        [("e1", "d", 0, "9.5")], [("e2", "k", 40, "9.5")], [("e3", "k", 80, "9.5")]], minutes_apart=40)
+    handler = TelemetryStream(spark, lookup(spark), StreamPaths(root), cold=False, expire_after=state.STATE_TTL_SECONDS)
+    start_stream(spark, topic, handler, max_per_trigger=1).awaitTermination()
+    by_batch = [keys(spark.read.parquet(f"{handler.paths.state}/batch_id={i}"), ["device_id", "event_id"]) for i in range(3)]
+    assert by_batch == [[("d", "e1")], [("d", "e1"), ("k", "e2")], [("k", "e3")]]
+    members = spark.read.parquet(handler.paths.state_commands).filter(F.col("member").isNotNull())
+    assert keys(members, ["batch_id", "op", "member"]) == [(0, "zadd", "d"), (1, "zadd", "k"), (2, "zadd", "k"), (2, "zrem", "d")]
+
+
+def test_hot_and_cold_paths_run_side_by_side(spark, topic):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    (hot, hot_query), (cold, cold_query) = start_hot_and_cold(spark, topic, lookup(spark), root, max_per_trigger=1)
+    hot_query.awaitTermination()
+    cold_query.awaitTermination()
+    assert keys(final_device_state(spark, hot.paths), ["device_id", "event_id"]) == [("d", "e4"), ("k", "e6")]
+    assert {r.archive: r.rows for r in archive_counts(spark, cold.paths).collect()}["processed"] == 4
+
+
+@pytest.fixture(scope="module")
+def late_topic(spark):
+    # Readings made up for the test: e4 is over an hour late, and e3's record is landed twice.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    topic = stage(spark, folder, [[("e1", "d", 0, "9.5")], [("e2", "d", 120, "5.0")], [("e3", "d", 125, "5.0")],
+                                  [("e4", "d", 30, "9.5"), ("e5", "d", 126, "5.0")]])
+    spark.read.parquet(f"{folder}/b2").coalesce(1).write.mode("append").parquet(f"{folder}/b2")
+    return topic
+
+
+def drain(df, name):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    query = (df.writeStream.format("parquet").option("path", f"{root}/{name}").option("checkpointLocation", f"{root}/ck")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return df.sparkSession.read.parquet(f"{root}/{name}"), query
+
+
+def valid_stream(spark, topic):
+    messages = spark.readStream.schema(schemas.MESSAGES).option("maxFilesPerTrigger", 1).parquet(topic)
+    return ingest.split_valid(ingest.classify_messages(messages, distinct=False))[0]
+
+
+def test_late_policy_drops_late_readings_and_counts_only_them(spark, late_topic):
+    kept, query = drain(watermark.stream_late_data(valid_stream(spark, late_topic), "10 minutes"), "kept")
+    assert keys(kept, ["event_id"]) == [("e1",), ("e2",), ("e3",), ("e5",)]
+    assert watermark.late_rows(query) == 1
+    everything_kept, _ = drain(watermark.stream_late_data(valid_stream(spark, late_topic), "10 minutes", "keep"), "all")
+    assert everything_kept.count() == 6
+
+
+def test_breach_windows_come_once_their_watermark_has_passed(spark, late_topic):
+    processed = watermark.enrich_stream(watermark.stream_deduplicate(valid_stream(spark, late_topic)), lookup(spark))
+    windows, _ = drain(watermark.stream_breach_windows(processed, None), "windows")
+    found = keys(windows.withColumn("start", F.date_format("window.start", "HH:mm")),
+                 ["start", "facility_id", "total_records", "breach_records"])
+    assert found == [("10:00", "F1", 1, 1)]
