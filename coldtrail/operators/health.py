@@ -90,14 +90,18 @@ def state_latency(processed: DataFrame) -> DataFrame:
         p95.alias("ingest_to_state_p95_seconds"))
 
 
+def lag_columns(end: Column, watermark_delay_seconds: int = WATERMARK_DELAY_SECONDS) -> list[Column]:
+    """Aggregates over a batch that ended at ``end``: p95 of the end minus event time, and the
+    watermark delay (the end minus the newest event time, plus the configured delay)."""
+    return [F.percentile_approx(seconds_between(end, F.col("event_ts")), 0.95, PERCENTILE_ACCURACY)
+            .alias("event_time_lag_p95_seconds"),
+            (seconds_between(end, F.max("event_ts")) + F.lit(float(watermark_delay_seconds)))
+            .alias("watermark_delay_seconds")]
+
+
 def event_time_lag(processed: DataFrame, watermark_delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
-    """Per batch: p95 of batch end minus event time, and the watermark delay
-    (batch end minus the newest event time, plus the configured delay)."""
-    d = with_batch(processed).withColumn("_lag", seconds_between(batch_end(), F.col("event_ts")))
-    return d.groupBy("batch_id").agg(
-        F.percentile_approx("_lag", 0.95, PERCENTILE_ACCURACY).alias("event_time_lag_p95_seconds"),
-        (seconds_between(batch_end(), F.max("event_ts")) + F.lit(float(watermark_delay_seconds)))
-        .alias("watermark_delay_seconds"))
+    """Per batch: how far its end is behind event time (see :func:`lag_columns`)."""
+    return with_batch(processed).groupBy("batch_id").agg(*lag_columns(batch_end(), watermark_delay_seconds))
 
 
 def partition_offsets(messages: DataFrame) -> DataFrame:

@@ -64,6 +64,15 @@ QUARANTINE = struct(
 
 WINDOW = T.StructType([T.StructField("start", TS, True), T.StructField("end", TS, True)])
 
+# One micro-batch of a stream job, as the job records it.
+BATCH_RECORDS = struct(
+    ("run_id", S), ("role", S), ("process_started_at", TS), ("batch_id", L), ("trigger_at", TS),
+    ("input_count", L), ("valid_count", L), ("invalid_count", L), ("deduplicated_count", L),
+    ("breach_count", L), ("processed_count", L), ("avg_latency_seconds", D), ("p95_latency_seconds", D),
+    ("p99_latency_seconds", D), ("duration_seconds", D), ("states_written", L),
+    ("event_time_lag_p95_seconds", D), ("watermark_delay_seconds", D),
+)
+
 # Device-level breach windows, the audit's window input.
 DEVICE_WINDOWS = struct(
     ("event_date", S), ("window", WINDOW), ("facility_id", S), ("device_id", S),

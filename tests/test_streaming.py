@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from coldtrail import schemas
-from coldtrail.operators import ingest, state
+from coldtrail.operators import health, ingest, state, workload
+from coldtrail.sinks.topic import publish_messages
 from coldtrail.streaming import watermark
 from coldtrail.streaming.pipeline import (StreamPaths, TelemetryStream, archive_counts,
                                           final_device_state, start_hot_and_cold, start_stream)
@@ -142,6 +143,35 @@ def test_hot_and_cold_paths_run_side_by_side(spark, topic):
     assert {r.archive: r.rows for r in archive_counts(spark, cold.paths).collect()}["processed"] == 4
 
 
+def test_batch_records_feed_the_health_reports(spark, topic):
+    handler = run(spark, topic, tempfile.mkdtemp(prefix="run-", dir="/tmp"), crashes=(("state", 1),))
+    records = spark.read.parquet(handler.paths.batch_records)
+    assert sorted(records.columns) == sorted(schemas.BATCH_RECORDS.names)
+    assert keys(records, ["batch_id", "role", "input_count", "valid_count", "invalid_count", "deduplicated_count",
+                          "processed_count", "breach_count", "states_written"]) == [
+        (0, "stream", 3, 2, 2, 0, 1, 0, 1), (1, "stream", 3, 3, 0, 2, 1, 1, 1), (2, "stream", 3, 2, 1, 0, 2, 1, 2)]
+    assert keys(health.running_counters(records), ["batch_id", "processed_total", "deduplicated_total", "restarts"]) == [
+        (0, 1, 0, 1), (1, 2, 2, 2), (2, 4, 2, 2)]
+    shown = health.latest_gauges(records)
+    assert shown.filter((F.col("p95_latency_seconds") != 0) & (F.col("duration_seconds") > 0)).count() == 3
+    assert health.batch_throughput(records).filter("events_per_second > 0").count() == 3
+
+
+def test_published_backfill_is_a_source_of_the_stream(spark):
+    # Backfill lines made up for the test, published in two runs.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for run_no, events in enumerate([("e1", "e2"), ("e3", "e2")]):
+        lines = spark.createDataFrame([(f"f{run_no}", i, MSG % (e, "d", f"2030-06-03T10:0{e[1]}:00Z", "9.5"))
+                                       for i, e in enumerate(events)], "file_path string, line_no long, line string")
+        publish_messages(workload.publish_lines(lines, T0), f"{folder}/topic")
+    landed = spark.read.parquet(f"{folder}/topic")
+    assert landed.select("partition", "offset").distinct().count() == 4
+    handler = TelemetryStream(spark, lookup(spark), StreamPaths(f"{folder}/out"))
+    start_stream(spark, f"{folder}/topic", handler).awaitTermination()
+    assert keys(spark.read.parquet(handler.paths.processed), ["event_id"]) == [("e1",), ("e2",), ("e3",)]
+    assert keys(final_device_state(spark, handler.paths), ["event_id"]) == [("e3",)]
+
+
 @pytest.fixture(scope="module")
 def late_topic(spark):
     # Readings made up for the test: e4 is over an hour late, and e3's record is landed twice.
