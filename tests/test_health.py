@@ -65,3 +65,19 @@ def test_running_counters_and_gauges(spark):
     assert gauges == [0.5, 0.5, 1.25]
     thr = {r.batch_id: r.states_per_second for r in health.batch_throughput(df.filter("batch_id = 0")).collect()}
     assert thr == {0: 3.0}
+
+
+def test_event_time_lag_and_state_latency_by_hand(spark):
+    # 20 readings of 20 devices, sent 1 to 20 s before the batch ends at 12:00:30; device d1
+    # reported earlier as well, and only its latest state counts.
+    end = dt.datetime(2030, 6, 3, 12, 0, 30, tzinfo=UTC)
+    landed = end - dt.timedelta(seconds=1)
+    rows = [(f"d{i}", f"e{i}", 0, i, landed, end - dt.timedelta(seconds=i)) for i in range(1, 21)]
+    rows.append(("d1", "e0", 0, 0, landed, end - dt.timedelta(seconds=25)))
+    df = spark.createDataFrame(rows, "device_id string, event_id string, partition int, offset long, "
+                                     "kafka_ingest_ts timestamp, event_ts timestamp")
+    df = df.withColumn("replay_sent_at", F.date_format("event_ts", "yyyy-MM-dd'T'HH:mm:ss'Z'"))
+    (lag,) = health.event_time_lag(df).collect()
+    assert (lag.event_time_lag_p95_seconds, lag.watermark_delay_seconds) == (20.0, 601.0)
+    (r,) = health.state_latency(df).collect()
+    assert (r.states_written, r.avg_latency_seconds, r.p95_latency_seconds, r.p99_latency_seconds) == (20, 10.5, 19.0, 20.0)
