@@ -2,8 +2,11 @@
 
 An item may occur with up to ``floor(max_error * length)`` edited characters.  If it is cut
 into one piece more than that, at least one piece occurs unchanged.  All pieces are searched
-at once (an Aho-Corasick automaton); around each hit the whole item is compared by Myers'
-bit-parallel edit distance.  Letter case and white space are levelled first.
+at once (an Aho-Corasick automaton).  Short pieces also occur in other texts, so each hit is
+tested again: the item is cut into grams of ``GRAM`` characters, and an edit changes at most
+one of them, so more missing grams than allowed edits rule the place out.  At the remaining
+places the whole item is compared by Myers' bit-parallel edit distance.  Letter case and white
+space are levelled first.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 BLOCK_CHARS = 2_000_000  # characters of items that are searched in one pass over the documents
+GRAM = 4
 
 
 def level(text: str | None) -> str:
@@ -53,6 +57,7 @@ def best_match(item: str, text: str) -> tuple[int, int]:
 class _Searcher:
     def __init__(self, items: list[tuple[int, str]], max_error: float):
         self.items, self.edits = items, [int(len(text) * max_error) for _, text in items]
+        self.grams = [[text[a:a + GRAM] for a in range(0, len(text), GRAM)] for _, text in items]
         pieces = defaultdict(list)
         for i, (_, text) in enumerate(items):
             count = self.edits[i] + 1
@@ -64,6 +69,16 @@ class _Searcher:
             self.automaton.add_word(piece, owners)
         self.automaton.make_automaton()
 
+    def _may_hold(self, i: int, around: str) -> bool:
+        """Whether a text has enough of an item's grams to contain it within its allowed edits."""
+        left = self.edits[i]
+        for gram in self.grams[i]:
+            if gram not in around:
+                left -= 1
+                if left < 0:
+                    return False
+        return True
+
     def find(self, text: str) -> Iterator[tuple[int, int, int]]:
         """``(item_id, edits, end)`` of the best match of each item that the text contains."""
         starts = defaultdict(set)
@@ -76,8 +91,9 @@ class _Searcher:
             if exact >= 0:
                 yield name, 0, exact + len(item)
                 continue
+            found = [s for s in sorted(found) if self._may_hold(i, text[max(0, s - edits):s + len(item) + edits])]
             best, window = (edits + 1, 0), None
-            for start in [*sorted(found), None]:
+            for start in [*found, None]:
                 if window and start is not None and start <= window[1] + edits:
                     window = window[0], start
                     continue
@@ -117,7 +133,7 @@ def _item_blocks(benchmark: DataFrame, min_chars: int) -> Iterator[list[tuple[in
         yield block
 
 
-def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_error: float = 0.08,
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_error: float = 0.1,
                          min_chars: int = 30) -> DataFrame:
     """One row per document and test item that it contains: ``doc_id, item_id, edits`` and
     ``end``, where the best match ends in the levelled text.
