@@ -21,7 +21,7 @@ from pyspark.sql.types import BinaryType, DoubleType
 
 from coldtrail.llm.hashing import combine, scatter
 
-SAMPLES = 64
+SAMPLES = 128
 KEPT_TERMS = 1 << 16  # weighted terms whose ranks a task keeps at hand
 
 
@@ -49,14 +49,14 @@ def ranks(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     draws = combine(terms[:, None] ^ OFFSETS[None, :], OFFSETS[None, :])
     draws ^= draws >> np.uint64(32)
     draws = draws.view(np.uint16).reshape(len(terms), SAMPLES, 4)
-    beta = (draws[:, :, 2] + np.float32(0.5)) * np.float32(2.0 ** -16)
-    step = np.log(weights).astype(np.float32)[:, None] * PER_GAMMA[draws[:, :, 0]]
-    step += beta
-    np.floor(step, out=step)
-    step -= beta
+    step = (draws[:, :, 2] + np.float32(0.5)) * np.float32(-2.0 ** -16)
+    # The logarithm of a weight of 1 is 0 and takes no whole step.
+    heavy = np.flatnonzero(weights != 1)
+    step[heavy] += np.floor(np.log(weights[heavy]).astype(np.float32)[:, None] * PER_GAMMA.take(draws[heavy, :, 0])
+                            - step[heavy])
     step += 1
-    step *= GAMMA[draws[:, :, 0]]
-    return LOG_GAMMA[draws[:, :, 1]] - step
+    step *= GAMMA.take(draws[:, :, 0])
+    return np.subtract(LOG_GAMMA.take(draws[:, :, 1]), step, out=step)
 
 
 class _Sampler:
@@ -82,10 +82,10 @@ class _Sampler:
         if new:
             start = len(self.places)
             digests = np.fromiter((xxhash.xxh3_64_intdigest(word) for word, _ in new), np.uint64, len(new))
-            for at in range(0, len(new), 1024):
-                part = new[at:at + 1024]
+            for at in range(0, len(new), 128):
+                part = new[at:at + 128]
                 self.ranks[start + at:start + at + len(part)] = ranks(
-                    digests[at:at + 1024], np.fromiter((count for _, count in part), np.float64, len(part)))
+                    digests[at:at + 128], np.fromiter((count for _, count in part), np.float64, len(part)))
             self.places.update(zip(new, range(start, start + len(new))))
         return self.ranks[[self.places[t] for t in terms]]
 
@@ -116,5 +116,5 @@ def fingerprint(text: Column) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal samples of two signatures: an estimate of their texts' generalised
-    Jaccard similarity, with a standard error of at most 0.063; null if either is null."""
+    Jaccard similarity, with a standard error of at most 0.045; null if either is null."""
     return _likeness(a, b)
