@@ -23,7 +23,9 @@ from coldtrail.llm.blocks import BLOCK, ask, distinct, in_blocks, in_order, join
 from coldtrail.llm.hashing import BYTE_DIGESTS
 
 GEAR = (BYTE_DIGESTS >> np.uint64(32)).astype(np.uint32)
-CUT_BITS = np.uint32(0x0000F800)  # these five bits depend on the last 16 bytes
+# These four bits depend on the last 16 bytes. Each more would double the distance of the cuts,
+# and a copied passage of 50 words would too often hold no two whole chunks.
+CUT_BITS = np.uint32(0x0000F000)
 MIN_CHUNK, MAX_CHUNK = 16, 256
 SLICE = 1 << 18
 

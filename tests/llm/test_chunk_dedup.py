@@ -50,5 +50,14 @@ def test_repeated_passages_go_once_and_other_text_stays(spark):
     assert all(got[i].text.startswith(before[i][:80]) for i in range(40, 60))
 
 
+def test_every_short_passage_goes_from_its_second_copy(spark):
+    rng = random.Random(3)
+    passages = [prose(rng, 51) for _ in range(1000)]
+    rows = [(2 * i + k, f"{prose(rng, 30)} {p} {prose(rng, 30)}") for i, p in enumerate(passages) for k in (0, 1)]
+    got = drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    cut_from = [r.doc_id // 2 for r in got if r.removed_bytes]
+    assert sorted(cut_from) == list(range(1000))
+
+
 def test_empty_table(spark):
     assert drop_repeated_chunks(spark.createDataFrame([], "doc_id long, text string")).collect() == []
