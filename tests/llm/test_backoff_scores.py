@@ -26,7 +26,7 @@ def by_hand(texts, order):
     return out
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
 def test_equals_plain_counts(spark, order):
     rng = random.Random(order)
     texts = [" ".join(rng.choices(["the", "The", "a", "été", "rare%d" % i, "b", "c"], k=rng.randint(0, 50)))
@@ -38,5 +38,12 @@ def test_equals_plain_counts(spark, order):
         assert (got[i].log10_per_word is None) == (got[i].n_words == 0)
 
 
+def test_known_pairs_in_an_unknown_order_score_lower(spark):
+    texts = ["a b c"] * 5 + ["x b d"] * 5 + ["a b d", "a b c"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.log10_score for r in backoff_scores(df).collect()}
+    assert got[10] < got[11] - 0.3
+
+
 def test_empty_table(spark):
     assert backoff_scores(spark.createDataFrame([], "doc_id long, text string")).collect() == []
