@@ -6,6 +6,9 @@ place where it can stand lies inside a window.  A window and a notice become can
 the lowest shingle hash is the same under any of several hash functions (bands of one row);
 their number is set so that a notice is missed with a chance of at most ``MISSED``.  A
 candidate counts if the window holds enough of the notice's shingles exactly.
+
+Related licenses share most of their notice's words.  Where notices of several licenses match
+the same place, only the license whose notice fits best is reported.
 """
 
 from __future__ import annotations
@@ -36,6 +39,27 @@ NOTICES = {
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
                 "it under the terms of the GNU General Public License as published by the Free Software Foundation, "
                 "either version 3 of the License, or (at your option) any later version"],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2",
+                "it under the terms of the GNU General Public License as published by the Free Software Foundation; "
+                "either version 2 of the License, or (at your option) any later version",
+                "it under the terms of the GNU General Public License version 2 as published by the Free Software "
+                "Foundation"],
+    "LGPL-3.0": ["it under the terms of the GNU Lesser General Public License as published by the Free Software "
+                 "Foundation, either version 3 of the License, or (at your option) any later version"],
+    "LGPL-2.1": ["it under the terms of the GNU Lesser General Public License as published by the Free Software "
+                 "Foundation; either version 2.1 of the License, or (at your option) any later version"],
+    "AGPL-3.0": ["it under the terms of the GNU Affero General Public License as published by the Free Software "
+                 "Foundation, either version 3 of the License, or (at your option) any later version"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    "CC0-1.0": ["all copyright and related and neighboring rights to this software to the public domain worldwide",
+                "has waived all copyright and related or neighboring rights to", "Licensed under CC0 1.0 Universal"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "EPL-1.0": ["are made available under the terms of the Eclipse Public License v1.0 which accompanies this "
+                "distribution"],
+    "EPL-2.0": ["are made available under the terms of the Eclipse Public License 2.0 which is available at",
+                "are made available under the terms of the Eclipse Public License v2.0 which accompanies this "
+                "distribution"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
@@ -102,6 +126,24 @@ def _prepared(templates: dict[str, list[str]], least: float) -> list[_Notices]:
     return [_Notices(width, notices, least) for width, notices in sorted(by_width.items())]
 
 
+def _place(held: np.ndarray, size: int) -> tuple[int, int, int]:
+    """The stretch of ``size`` shingles that holds most of a notice: how many, the first and the last."""
+    sums = np.concatenate(([0], np.cumsum(held), np.full(size, held.sum())))
+    inside = sums[size:] - sums[:-size]
+    start = int(inside.argmax())
+    places = np.flatnonzero(held[start:start + size]) + start
+    return len(places), int(places[0]), int(places[-1])
+
+
+def _best_fits(hits: set[tuple]) -> list[tuple]:
+    """Hits ``(fit, size, name, first, last, share)`` without those that overlap a better one of another license."""
+    kept = []
+    for hit in sorted(hits, key=lambda h: (-h[0], -h[1], h[2:])):
+        if all(hit[2] == k[2] or hit[4] < k[3] or k[4] < hit[3] for k in kept):
+            kept.append(hit)
+    return kept
+
+
 def _scanned(batches, templates, least):
     prepared = _prepared(templates, least)
     for batch in batches:
@@ -114,7 +156,7 @@ def _scanned(batches, templates, least):
         found = shingles(words)
         owner = np.repeat(np.arange(len(texts)), sizes)
         whole = owner[:len(found)] == owner[len(words) - len(found):]  # not across two texts
-        best: dict[tuple[int, str], tuple[float, int]] = {}
+        hits: dict[int, set[tuple]] = {}
         for group in prepared:
             for start, i in group.candidates(found):
                 name, notice = group.notices[i]
@@ -123,9 +165,15 @@ def _scanned(batches, templates, least):
                 for doc in np.unique(owner[window][:len(held)][held]).tolist():
                     mine = held & (owner[window][:len(held)] == doc)
                     share = len(np.unique(found[window][mine])) / len(notice)
-                    first = start + int(np.flatnonzero(mine)[0]) - int(ends[doc] - sizes[doc])
                     if share >= least:
-                        best[doc, name] = max(best.get((doc, name), (0.0, 0)), (share, -first))
+                        count, first, last = _place(mine, len(notice))
+                        shift = start - int(ends[doc] - sizes[doc])
+                        hits.setdefault(doc, set()).add(
+                            (count / len(notice), len(notice), name, first + shift, last + shift, share))
+        best: dict[tuple[int, str], tuple[float, int]] = {}
+        for doc, found_here in hits.items():
+            for _, _, name, first, _, share in _best_fits(found_here):
+                best[doc, name] = max(best.get((doc, name), (0.0, -first)), (share, -first))
         for (doc, name), (share, first) in sorted(best.items()):
             rows.append((batch.column(0)[doc].as_py(), name, share, -first))
         doc, name, share, first = zip(*rows) if rows else ([],) * 4
@@ -139,7 +187,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
     share of a notice's shingles that stand together) and ``first_word``, where it begins.
 
     ``templates`` maps a license to its notices of five words or more (default ``NOTICES``);
-    a notice counts from a containment of ``least``.  Case and punctuation are ignored.
+    a notice counts from a containment of ``least``, unless another license's notice fits the
+    same place better.  Case and punctuation are ignored.
     ``docs`` has ``doc_id, text``; other columns are ignored; null and empty texts name no
     license; repeated rows are reported each.
     """
