@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from coldtrail.llm.toxicity import _best_threshold, fit_chain, score_toxicity
+from coldtrail.llm.toxicity import _best_threshold, _fit, _predict, _Rows, fit_chain, score_toxicity
 
 
 def table(spark, n, seed, words=("scum", "nitwit", "dolt")):
@@ -40,3 +40,13 @@ def test_odd_rows_and_missing_labels(spark):
 
 def test_threshold_lies_between_the_classes():
     assert 0.2 < _best_threshold(np.array([0.1, 0.2, 0.8, 0.9]), np.array([0, 0, 1, 1])) < 0.8
+
+
+def test_training_goes_on_until_the_slope_is_flat():
+    rng = np.random.default_rng(1)
+    rows = [np.flatnonzero(rng.random(40) < 0.2) for _ in range(600)]
+    weights = rng.normal(size=40) * 2
+    labels = (rng.random(600) < 1 / (1 + np.exp([-weights[r].sum() for r in rows]))).astype(float)
+    model = _fit(rows, np.empty((600, 0)), labels, 40)
+    error = (_predict(model, _Rows(rows), np.empty((600, 0))) - labels) / 600
+    assert np.abs(_Rows(rows).transposed_times(error, 40) + 1e-5 * model[1]).max() < 3e-4
