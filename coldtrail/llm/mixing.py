@@ -50,19 +50,19 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = (3, 1, 2), s
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, max_epochs: int = 2,
-                seed: int = 7) -> DataFrame:
+                seed: int = 7, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per document: ``doc_id, source, size`` (words), ``source_size``, ``target`` (words to
     take from its source, see ``source_targets``) and ``taken`` (words the mix takes from
     it, repeats counted).
 
     The last document of a source's budget is taken in part, so the taken words of a source
-    are its target to the nearest word.  Other columns of ``docs`` are ignored; documents
+    are its target to the nearest word.  Columns of ``docs`` named in ``keep`` are added, others ignored; documents
     without a source form one; a null or empty text has size 0 and nothing is taken; an
     empty table gives no rows; rows that share a ``doc_id`` are separate documents.
     """
     key = F.xxhash64("doc_id", F.lit(seed))
     sized = cut_lineage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("_key"),
-                                    F.shiftright(key, 64 - SLICE_BITS).alias("_slice")))
+                                    F.shiftright(key, 64 - SLICE_BITS).alias("_slice"), *keep))
     slices = sized.groupBy("source", "_slice").agg(F.sum("size").alias("_words"))
     targets = source_targets(slices.groupBy("source").agg(F.sum("_words").alias("source_size")), weights, share,
                              max_epochs)
@@ -81,4 +81,4 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     return (sized.withColumn("_upto", F.sum("size").over(inside))
             .join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_slice") == F.col("_part")))
             .select("doc_id", "source", "size", "source_size", "target",
-                    (epochs * F.col("size") + partly).cast("long").alias("taken")))
+                    (epochs * F.col("size") + partly).cast("long").alias("taken"), *keep))

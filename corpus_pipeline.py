@@ -1,7 +1,7 @@
 """Prepare a training corpus: filter, deduplicate, decontaminate and mix documents.
 
 Each stage takes ``(spark, docs, root)`` and returns the documents it keeps, with the same
-columns; the last one returns how many words the mix takes from each document.  Between
+columns; the last one adds how many words the mix takes from each document.  Between
 stages the documents are written to shared storage, so that a lost executor repeats at most
 one stage's work.
 """
@@ -46,8 +46,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Words that the training mix takes from each document."""
-    return mix_sources(docs)
+    """All documents with ``taken``, the words that the training mix takes from each (0: none)."""
+    others = tuple(c for c in docs.columns if c not in ("doc_id", "source"))
+    return mix_sources(docs, keep=others).select(*docs.columns, "taken")
 
 
 STAGES = [

@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import pytest
 
+import corpus_pipeline
 from coldtrail.llm.mixing import mix_sources
 
 
@@ -51,3 +52,11 @@ def test_empty_and_wordless_tables(spark):
     schema = "doc_id long, text string, source string"
     assert mix_sources(spark.createDataFrame([], schema)).collect() == []
     assert [r.taken for r in mix_sources(spark.createDataFrame([(1, None, None)], schema)).collect()] == [0]
+
+
+def test_the_mixed_corpus_keeps_its_texts(spark):
+    rows = [(i, f"text number {i}", "en", "ab"[i % 2], 13) for i in range(20)] + [(3, "same id", "de", "a", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    got = corpus_pipeline.mix(spark, docs, "")
+    assert got.columns == [*docs.columns, "taken"]
+    assert sorted(tuple(r)[:-1] for r in got.collect()) == sorted(rows)
