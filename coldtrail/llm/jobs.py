@@ -1,4 +1,4 @@
-"""Corpus jobs over a dataset folder with ``documents``, ``labels`` and ``benchmark`` tables.
+"""Corpus jobs over a dataset folder with tables of documents, labels, benchmark items, embeddings and pages.
 
 Each function takes ``(spark, root)`` and works on all rows and whole texts.
 """
@@ -13,9 +13,11 @@ from coldtrail.llm.chunk_dedup import drop_repeated_chunks
 from coldtrail.llm.decontamination import find_benchmark_items
 from coldtrail.llm.license_scan import scan_licenses
 from coldtrail.llm.mixing import mix_sources
+from coldtrail.llm.page_text import main_text
 from coldtrail.llm.simhash import near_duplicates
 from coldtrail.llm.suffix_dedup import repeated_spans
 from coldtrail.llm.toxicity import fit_chain, score_toxicity
+from coldtrail.llm.whitening import whiten
 from coldtrail.sources.tables import read_table
 
 # The labels that the toxicity chain predicts, in order: how well a text is written helps
@@ -69,3 +71,13 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     length = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])
     return repeated_spans(documents(spark, root), length=400).select(
         "doc_id", "n_bytes", length.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's whitened coordinates on 16 principal components."""
+    return whiten(read_table(spark, root, "embeddings"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text(read_table(spark, root, "pages"))
