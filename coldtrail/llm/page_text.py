@@ -21,9 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from coldtrail.session import cut_lineage
+
 MIN_PAGES = 5        # a template part occurs in so many different pages of its host at least,
 MIN_SHARE = 0.2      # and in this share of them
 
+SPREAD = 32          # places that the pages of one host are dealt to
+
 # Elements within a line of text; every other element starts a block of its own.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark optgroup option q s samp small "
                    "span strike strong sub sup td th time tt u var wbr".split())
@@ -214,13 +218,14 @@ def template_parts(parsed: DataFrame, min_pages: int = MIN_PAGES, min_share: flo
     """``host, template``: the hashes of each host's template parts.
 
     A host's list is short: at most ``1 / min_share`` times the parts of its average page.
-    Both counts are aggregates, so a host with most of the pages is still many tasks' work.
+    All counts are aggregates, so a host with most of the pages is still many tasks' work.
     """
-    pages = parsed.select("host", "own", F.array_distinct("parts.key").alias("keys")).where("host <> ''")
-    sizes = pages.select("host", "own").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    counts = (pages.select("host", "own", F.explode("keys").alias("key")).distinct()
-              .groupBy("host", "key").agg(F.count("*").alias("found")).where(F.col("found") >= min_pages))
-    return (counts.join(sizes, "host").where(F.col("found") >= min_share * F.col("pages"))
+    page = F.lit(0).cast("bigint")               # this key counts the host's different pages
+    keys = F.array_distinct(F.concat(F.array(page), F.col("parts.key")))
+    counts = cut_lineage(parsed.where("host <> ''").select("host", "own", F.explode(keys).alias("key")).distinct()
+                         .groupBy("host", "key").agg(F.count("*").alias("found")).where(F.col("found") >= min_pages))
+    pages = counts.where("key = 0").select("host", F.col("found").alias("pages"))
+    return (counts.where("key <> 0").join(pages, "host").where(F.col("found") >= min_share * F.col("pages"))
             .groupBy("host").agg(F.collect_list("key").alias("template")))
 
 
@@ -235,7 +240,11 @@ def main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = M
     """
     parsed = (pages.select("page_id", "url", "html").mapInArrow(_parse, PARSED)
               .withColumn("host", host_of(F.col("url"))))
-    found = parsed.join(template_parts(parsed, min_pages, min_share), "host", "left")
+    # Each host's list goes to several places, so that the pages of a large host need not meet in one.
+    spread = F.sequence(F.lit(0), F.lit(SPREAD - 1)).cast("array<bigint>")
+    templates = template_parts(parsed, min_pages, min_share).withColumn("place", F.explode(spread))
+    found = (parsed.withColumn("place", F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD)).cast("bigint"))
+             .join(templates, ["host", "place"], "left"))
     cut = F.filter("parts", lambda p: p["named"] | F.coalesce(F.array_contains("template", p["key"]), F.lit(False)))
     kept = F.filter("blocks", lambda b, i: ~F.exists("cut", lambda p: (p["start"] <= i) & (i < p["stop"])))
     return (found.withColumn("cut", cut).select("page_id", "url", F.array_join(kept, "\n").alias("text"))
