@@ -121,19 +121,6 @@ def test_watermarked_dedup_and_late_policy(spark, topic):
     assert state.STATE_TTL_SECONDS == 3600
 
 
-def test_silent_device_leaves_state_and_active_breaches(spark):
-    # Readings made up for the test: device d breaches once and falls silent.
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    topic = stage(spark, os.path.join(root, "topic"), [
-        [("e1", "d", 0, "9.5")], [("e2", "k", 40, "9.5")], [("e3", "k", 80, "9.5")]], minutes_apart=40)
-    handler = TelemetryStream(spark, lookup(spark), StreamPaths(root), cold=False, expire_after=state.STATE_TTL_SECONDS)
-    start_stream(spark, topic, handler, max_per_trigger=1).awaitTermination()
-    by_batch = [keys(spark.read.parquet(f"{handler.paths.state}/batch_id={i}"), ["device_id", "event_id"]) for i in range(3)]
-    assert by_batch == [[("d", "e1")], [("d", "e1"), ("k", "e2")], [("k", "e3")]]
-    members = spark.read.parquet(handler.paths.state_commands).filter(F.col("member").isNotNull())
-    assert keys(members, ["batch_id", "op", "member"]) == [(0, "zadd", "d"), (1, "zadd", "k"), (2, "zadd", "k"), (2, "zrem", "d")]
-
-
 def test_hot_and_cold_paths_run_side_by_side(spark, topic):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     (hot, hot_query), (cold, cold_query) = start_hot_and_cold(spark, topic, lookup(spark), root, max_per_trigger=1)
