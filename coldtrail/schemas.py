@@ -79,6 +79,12 @@ DEVICE_WINDOWS = struct(
     ("total_records", L), ("breach_records", L),
 )
 
+# Facility breach windows, as the stream archives them.
+BREACH_WINDOWS = T.StructType([
+    T.StructField("window", WINDOW, True),
+    *struct(("facility_id", S), ("facility_name", S), ("total_records", L), ("breach_records", L), ("breach_rate", D)).fields,
+])
+
 # Columns the daily reports need from each archive.
 FACILITY_REPORT_INPUT = struct(
     ("event_date", DT), ("facility_id", S), ("facility_name", S), ("device_id", S),

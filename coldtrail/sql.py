@@ -11,8 +11,12 @@ from __future__ import annotations
 from importlib import resources
 
 
+def with_readings(statement: str) -> str:
+    """``statement`` with ``{readings}`` filled in."""
+    return statement.replace("{readings}", (resources.files("coldtrail.plans") / "readings.sql").read_text())
+
+
 def oracle_queries() -> dict[str, str]:
-    plans = resources.files("coldtrail.plans")
-    folder, readings = plans / "sql", (plans / "readings.sql").read_text()
-    return {p.name[:-4]: p.read_text().replace("{readings}", readings) for p in sorted(folder.iterdir(), key=lambda p: p.name)
+    folder = resources.files("coldtrail.plans") / "sql"
+    return {p.name[:-4]: with_readings(p.read_text()) for p in sorted(folder.iterdir(), key=lambda p: p.name)
             if p.name.endswith(".sql")}
