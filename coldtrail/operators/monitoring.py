@@ -31,6 +31,8 @@ INGEST_TO_STATE_P95 = "stream_latest_batch_ingest_to_state_p95_seconds"
 THROUGHPUT = "stream_observed_throughput_eps"
 CONSUMER_LAG = "stream_consumer_lag_records"
 BATCH_ID = "stream_latest_batch_id"
+RESTART_COUNT = "stream_pod_restart_count"
+QUERIES_ACTIVE = "stream_queries_active"
 
 
 def _hour(ts: str = "ts") -> Column:
@@ -238,3 +240,36 @@ def run_settlement(samples: DataFrame, stable_polls: int = 3) -> DataFrame:
     return (polls.groupBy(*keys).agg(first.alias("_s"))
             .select(*keys, F.col("_s.ts").alias("settled_at"),
                     *[F.col("_s." + k + "_events").alias(k + "_events") for k in COUNTERS]))
+
+
+def recovery_comparison(samples: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per pipeline and stream instance: how fast the process recovers after it was killed.
+
+    A restart shows as a higher restart count.  The process was down from its last scrape before that, is
+    ready at the first scrape with all its queries active (two in a ``baseline`` run, one in a
+    ``split`` run), and back at work with the next batch id, each sought before the next restart.
+    Restarts without such a scrape count, but have no times.
+    """
+    keys = ["run_id", "instance"]
+    s = distinct_samples(stream_samples(samples)).filter(not_nan(F.col("value"))).select(*SERIES, "ts", "value")
+    counts = with_previous(s.filter(F.col("name") == RESTART_COUNT), SERIES, ["ts"], ["value"], _hour())
+    restarts = counts.filter(F.col("value") > F.col("prev_value")).select(*keys, "ts")
+    # A mark before the other samples of its time starts a new life of the process.
+    marked = (s.select(*keys, "ts", "name", "value", F.lit(0).alias("_start"))
+              .unionByName(restarts.withColumns({"name": F.lit(""), "value": F.lit(0.0), "_start": F.lit(1)})))
+    lives = running(marked.withColumn("_later", 1 - F.col("_start")), keys, ["ts", "_later", "name"], _hour(),
+                    sums={"_life": F.col("_start")})
+    lives = lives.join(runs.select("run_id", "pipeline"), "run_id").filter(F.col("pipeline").isin("baseline", "split"))
+    active = (F.col("name") == QUERIES_ACTIVE) & (F.col("value") >= F.when(F.col("pipeline") == "baseline", 2).otherwise(1))
+    per_life = lives.groupBy("pipeline", *keys, "_life").agg(
+        F.max("ts").alias("_last"), F.min(F.when(active, F.col("ts"))).alias("_ready"))
+    first_batch = (lives.filter(F.col("name") == BATCH_ID).join(per_life.select(*keys, "_life", "_ready"), [*keys, "_life"])
+                   .filter(F.col("ts") >= F.col("_ready")).groupBy(*keys, "_life").agg(F.min("ts").alias("_batch")))
+    before = per_life.select(*keys, (F.col("_life") + 1).alias("_life"), F.col("_last").alias("_down"))
+    times = (per_life.filter(F.col("_life") > 0).join(before, [*keys, "_life"]).join(first_batch, [*keys, "_life"], "left")
+             .select("pipeline", "instance", seconds_between(F.col("_ready"), F.col("_down")).alias("_recovery"),
+                     seconds_between(F.col("_batch"), F.col("_ready")).alias("_first")))
+    return times.groupBy("pipeline", "instance").agg(
+        F.count("*").alias("restarts"), F.min("_recovery").alias("min_recovery_seconds"),
+        F.max("_recovery").alias("max_recovery_seconds"), F.avg("_recovery").alias("mean_recovery_seconds"),
+        F.avg("_first").alias("mean_first_batch_seconds"))

@@ -71,6 +71,11 @@ def run_settlement(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.run_settlement(samples(spark, root))
 
 
+def recovery_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """How fast each pipeline's processes recover after a kill."""
+    return monitoring.recovery_comparison(samples(spark, root), read_table(spark, root, "evaluation_runs"))
+
+
 def parse_batch_logs(spark: SparkSession, root: str) -> DataFrame:
     """Batch summaries parsed from stream logs."""
     return runs.parse_batch_logs(log_lines(spark, root))

@@ -96,3 +96,15 @@ def test_stored_report_replaces_only_its_own_run(spark):
     write_run_reports(spark.createDataFrame([("a", 4.0, None, 1.0), ("b", 2.0, None, 3.0)], REPORT), path)
     write_run_reports(spark.createDataFrame([("b", 9.0, None, 3.0)], REPORT), path)
     assert {r.run_id: r.avg_end_to_end_latency_seconds for r in spark.read.parquet(path).collect()} == {"a": 4.0, "b": 9.0}
+
+
+def test_recovery_runs_from_the_last_scrape_to_all_queries_active(spark):
+    restarts, active, batch = "stream_pod_restart_count", "stream_queries_active", "stream_latest_batch_id"
+    got = monitoring.recovery_comparison(samples(
+        spark, *[("stream-0", s, restarts, v) for s, v in [(0, 0), (15, 0), (60, 1), (75, 1), (75, 1), (300, 2), (600, 3), (615, NAN)]],
+        *[("stream-0", s, active, v) for s, v in [(0, 2), (60, 0), (75, 1), (90, 2), (300, 1), (600, 2)]],
+        *[("stream-0", s, batch, v) for s, v in [(0, 7), (20, 7), (60, 0), (120, 8), (310, 9), (600, 10)]],
+        ("hot-0", 0, restarts, 4), ("hot-0", 15, restarts, 4), ("replay-0", 0, restarts, 0), ("replay-0", 15, restarts, 1)),
+        spark.createDataFrame([("r", "baseline"), ("other", "split")], "run_id string, pipeline string")).collect()
+    # Killed after 20 s, ready at 90 s; after 120 s, never ready; after 310 s, ready at 600 s.
+    assert list(map(tuple, got)) == [("baseline", "stream-0", 3, 70.0, 290.0, 180.0, 15.0)]

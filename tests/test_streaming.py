@@ -9,6 +9,7 @@ from coldtrail import schemas
 from coldtrail.operators import health, ingest, state, workload
 from coldtrail.sinks.topic import publish_messages
 from coldtrail.streaming import watermark
+from coldtrail.streaming.backfill import replay_backfill
 from coldtrail.streaming.pipeline import (StreamPaths, TelemetryStream, archive_counts,
                                           final_device_state, start_hot_and_cold, start_stream)
 
@@ -196,3 +197,27 @@ def test_breach_windows_come_once_their_watermark_has_passed(spark, late_topic):
     found = keys(windows.withColumn("start", F.date_format("window.start", "HH:mm")),
                  ["start", "facility_id", "total_records", "breach_records"])
     assert found == [("10:00", "F1", 1, 1)]
+
+
+def test_replayed_backfill_tells_what_became_of_each_line(spark, topic):
+    # Backfill lines made up for the test; the live topic holds e1 to e6 already.
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    handler = TelemetryStream(spark, lookup(spark), StreamPaths(f"{root}/out"))
+    sink, source = f"{root}/topic/backfill", f"{root}/topic/*"
+    stage(spark, f"{root}/topic")
+    start_stream(spark, source, handler, max_per_trigger=1).awaitTermination()
+    before = keys(everything(spark, handler.paths.processed), ["event_id", "partition", "offset"])
+    line = lambda event, device, temp, minute=3: MSG % (event, device, f"2030-06-03T10:0{minute}:00Z", temp)
+    lines = [("b", 1, line("n1", "d", "1.0", 9)), ("a", 2, line("e1", "d", "5.0")), ("a", 10, line("n1", "k", "5.0")),
+             ("a", 3, line("n2", "zz", "5.0")), ("a", 4, "{broken"), ("a", 5, "  "), ("a", 6, line("n3", "d", "4.0", 0)),
+             ("c", 1, line("n1", "d", "1.0", 9)), ("c", 2, line("n4", "d", "99"))]
+    got = replay_backfill(spark, spark.createDataFrame(lines, "file_path string, line_no long, line string").repartition(4),
+                          sink, source, handler, T0)
+    assert keys(got, ["file_path", "line_no", "outcome", "facility_id", "breach_status"]) == [
+        ("a", 2, "duplicate", None, None), ("a", 3, "unknown_device", None, None), ("a", 4, "corrupt_json", None, None),
+        ("a", 6, "processed", "F1", "safe"), ("a", 10, "processed", "F1", "safe"), ("b", 1, "duplicate", None, None),
+        ("c", 1, "duplicate", None, None), ("c", 2, "temperature_c_out_of_range", None, None)]
+    after = keys(everything(spark, handler.paths.processed), ["event_id", "partition", "offset"])
+    assert set(before) < set(after) and len(after) == len(before) + 2
+    # n3 is older than the state that d has.
+    assert keys(final_device_state(spark, handler.paths), ["device_id", "event_id"]) == [("d", "e4"), ("k", "n1")]
