@@ -41,29 +41,36 @@ def parse_payload(text: Column) -> Column:
     return F.from_json(text, schemas.PAYLOAD, JSON_OPTIONS)
 
 
-# Members whose JSON value is text (a number gives its text), and a cheap sign that one of
-# them may be something else, or that a number is quoted ("NaN" and "Infinity" would pass as numbers).  A quote inside a
-# string literal is escaped, so text inside strings never matches.
+# Members whose value is text (a number gives its text), members that are numbers, and a cheap sign that a
+# value may be of another type.  A quote inside a string literal is escaped, so text inside
+# strings never matches.
 _TEXT_MEMBERS = ("event_id", "device_id", "event_time", "replay_sent_at")
+_NUMBER_MEMBERS = ("temperature_c", "location_lat", "location_lon")
 _SUSPECT = (r'"(?:' + "|".join(_TEXT_MEMBERS) + r')"[ \t\r\n]*:[ \t\r\n]*[tf{\[]'
-            r'|"temperature_c"[ \t\r\n]*:[ \t\r\n]*"')
+            r'|"(?:' + "|".join(_NUMBER_MEMBERS) + r')"[ \t\r\n]*:[ \t\r\n]*"')
 
 
 def has_wrong_type(text: Column) -> Column:
-    """True when a text member of a JSON object is a boolean, an object or an array, or its
-    temperature is a string.
+    """True when a text member of a JSON object is a boolean, an object or an array, or a number is
+    a string such as ``"NaN"``.
 
-    The JSON reader turns any value into text when text is asked for.  Only suspicious
-    payloads are parsed again, with their types.
+    The JSON reader turns any value into text when text is asked for, and reads these strings as numbers.
+    So suspicious payloads are read again, by the same reader, asking for the wrong
+    types: a value that it then finds has one.
     """
-    typed = F.try_parse_json(text)
+    def reads_as(wrong: str, found) -> Column:
+        members = [f"{m} {wrong}" for m in _TEXT_MEMBERS] + [f"{m} string" for m in _NUMBER_MEMBERS]
+        read = F.from_json(text, ", ".join(members), {"allowSingleQuotes": "false"})
+        return F.exists(F.array(read), lambda value: F.coalesce(found(value), F.lit(False)))
 
-    def type_of(member: str) -> Column:
-        return F.coalesce(F.schema_of_variant(F.try_variant_get(typed, f"$.{member}", "variant")), F.lit("VOID"))
+    def any_text_member(value: Column) -> Column:
+        return F.coalesce(*[F.when(value[m].isNotNull(), F.lit(True)) for m in _TEXT_MEMBERS])
 
-    wrong = type_of("temperature_c") == "STRING"
-    for member in _TEXT_MEMBERS:
-        wrong = wrong | type_of(member).rlike("^(BOOLEAN|OBJECT|ARRAY)")
+    def quoted_number(value: Column) -> Column:  # as text, a real NaN keeps quotes that a string loses
+        return F.concat_ws(" ", *[value[m] for m in _NUMBER_MEMBERS]).rlike("(^| )[+-]?(NaN|INF|Infinity)( |$)")
+
+    wrong = (reads_as("boolean", lambda value: F.coalesce(any_text_member(value), quoted_number(value)))
+             | reads_as("map<string, string>", any_text_member) | reads_as("array<string>", any_text_member))
     return F.when(text.rlike(_SUSPECT), wrong).otherwise(F.lit(False))
 
 

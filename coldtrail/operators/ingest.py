@@ -64,7 +64,7 @@ def classify_payload(df: DataFrame, text_col: str) -> DataFrame:
         F.col("_p").isNull() | F.col("_p")[schemas.CORRUPT_COLUMN].isNotNull()
         | ~is_single_object(F.col("_t")) | has_wrong_type(F.col("_t")))
     # A corrupt payload's fields are left empty rather than half-parsed.
-    out = parsed.withColumn("_corrupt", corrupt).select(
+    out = parsed.withColumn("_corrupt", evaluate_once(corrupt)).select(
         *keep, *[F.when(~F.col("_corrupt"), F.col("_p")[c]).alias(c) for c in schemas.PAYLOAD_COLUMNS],
         "_corrupt")
     out = out.withColumn("event_ts", parse_wire_timestamp(F.col("event_time")))

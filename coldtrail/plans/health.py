@@ -14,7 +14,7 @@ from coldtrail.sources.tables import read_table
 
 def batch_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per batch: input, valid, invalid, deduplicated, processed and breach counts."""
-    return health.batch_counts(telemetry.classify_messages(spark, root), telemetry.lookup(spark, root))
+    return health.batch_counts(telemetry.classify_messages(spark, root).drop("raw_payload"), telemetry.lookup(spark, root))
 
 
 def batch_scoped_deduplication(spark: SparkSession, root: str) -> DataFrame:
@@ -28,17 +28,17 @@ def batch_scoped_deduplication(spark: SparkSession, root: str) -> DataFrame:
 
 def event_latency(spark: SparkSession, root: str) -> DataFrame:
     """Per batch: mean and p95 latency from producer send time to batch end."""
-    return health.event_latency(telemetry.processed_events(spark, root))
+    return health.event_latency(telemetry.processed_readings(spark, root))
 
 
 def state_latency(spark: SparkSession, root: str) -> DataFrame:
     """Per batch: device states written and their latency mean, p95 and p99."""
-    return health.state_latency(telemetry.processed_events(spark, root))
+    return health.state_latency(telemetry.processed_readings(spark, root))
 
 
 def event_time_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per batch: p95 lag of batch end behind event time, and the watermark delay."""
-    return health.event_time_lag(telemetry.processed_events(spark, root))
+    return health.event_time_lag(telemetry.processed_readings(spark, root))
 
 
 def partition_offsets(spark: SparkSession, root: str) -> DataFrame:

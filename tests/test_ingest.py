@@ -38,6 +38,13 @@ CASES = [
     (GOOD % ("e1", "d", '"5.0"', "50"), "corrupt_json"),
     (GOOD % ("e1", "d", "5.0", "50.5"), "corrupt_json"),
     (GOOD.replace("false", '"false"') % ("e1", "d", "5.0", "50"), "corrupt_json"),
+    (GOOD[:-1] % ("e1", "d", "5.0", "50") + ',"location_lon":"Infinity"}', "corrupt_json"),
+    (GOOD[:-1] % ("e1", "d", "5.0", "50") + ',"location_lon":Infinity,"note":"\\"location_lat\\":\\"NaN\\""}', None),
+    (GOOD.replace('"%s"', "%s", 1) % ("true", "d", "NaN", "50"), "corrupt_json"),
+    (GOOD[:-1].replace('"%s"', "%s", 1) % ("true", "d", "5.0", "50") + ',"battery_pct":50}', "corrupt_json"),
+    (GOOD.replace('"%s"', "%s", 1) % ('{"a":1}', "d", "5.0", "50"), "corrupt_json"),
+    (GOOD.replace('"%s"', "%s", 1) % ("[1]", "d", "5.0", "50"), "corrupt_json"),
+    (GOOD[:-1] % ("e1", "d", "5.0", "50") + ',"extra":{"device_id":true,"temperature_c":"NaN"}}', None),
     ("", "missing_event_id"),
     ("   ", "missing_event_id"),
     (None, "missing_event_id"),
@@ -189,5 +196,6 @@ def test_members_need_their_json_type(spark, changes, reason):
 def test_reports_parse_once_and_shuffle_no_raw_text(spark, tiny):
     from coldtrail.plans import reports
     plan = reports.breach_windows(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json(StructField(event_id,StringType") == 1
+    assert plan.count("from_json") == 4              # the others read suspicious payloads again, each once
     assert not any("raw_payload" in line for line in plan.splitlines() if "min_by" in line)
