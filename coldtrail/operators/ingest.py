@@ -118,6 +118,24 @@ def deduplicate_events(valid: DataFrame, scope: Sequence[str] = ()) -> DataFrame
             .select(*keys, "_row.*"))
 
 
+def message_outcomes(classified: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Every message but the removed copies of events, in one pass over ``classified``.
+
+    Valid readings are deduplicated and enriched as in :func:`processed_events`; rejects keep their
+    ``invalid_reason``, and readings of unknown devices get theirs.  Each message is parsed and
+    shuffled once, where separate branches for readings and rejects would do so twice.
+    """
+    invalid = F.col("invalid_reason").isNotNull()
+    keys = {"_event": F.when(~invalid, F.col("event_id")), "_partition": F.when(invalid, F.col("partition")),
+            "_offset": F.when(invalid, F.col("offset"))}
+    kept = (classified.groupBy(*[key.alias(name) for name, key in keys.items()])
+            .agg(F.min_by(F.struct(*classified.columns), F.struct(*ARRIVAL_ORDER)).alias("_row")).select("_row.*"))
+    known = lookup.withColumn("_known", F.lit(True))
+    joined = derive_event_fields(classify_breach(kept.join(known, "device_id", "left")))
+    reason = F.when(F.col("invalid_reason").isNull() & F.col("_known").isNull(), F.lit(UNKNOWN_DEVICE)).otherwise(F.col("invalid_reason"))
+    return joined.withColumn("invalid_reason", reason).drop("_known")
+
+
 def load_device_registry(registry: DataFrame) -> DataFrame:
     """Registry rows with a load ``status``.
 
@@ -187,6 +205,13 @@ def unknown_devices(deduplicated: DataFrame, lookup: DataFrame) -> DataFrame:
             .withColumn("invalid_reason", F.lit(UNKNOWN_DEVICE)))
 
 
+def quarantine_rows(outcomes: DataFrame) -> DataFrame:
+    """The rejects among :func:`message_outcomes`, as :func:`quarantine_records` gives them."""
+    rejects = outcomes.filter(F.col("invalid_reason").isNotNull())
+    columns = [c for c in schemas.QUARANTINE_COLUMNS[:-1] if c in rejects.columns]
+    return rejects.select(*columns, quarantine_event_date(rejects).alias("event_date"))
+
+
 def quarantine_records(classified: DataFrame, deduplicated: DataFrame, lookup: DataFrame,
                        *, keep: Sequence[str] = ()) -> DataFrame:
     """Every rejected message with one reason: rule failures (never deduplicated) plus

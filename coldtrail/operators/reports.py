@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from coldtrail.functions.numeric import pct_half_even
 from coldtrail.functions.sequences import running, with_previous
-from coldtrail.functions.timeparse import seconds_between
+from coldtrail.functions.timeparse import epoch_bucket, seconds_between, utc_date
+from coldtrail.operators import ingest
 
 WINDOW_DURATION = "5 minutes"
 FACILITY = ("facility_id", "facility_name")
@@ -114,6 +115,34 @@ def daily_audit(breakdown: DataFrame, audit: DataFrame) -> DataFrame:
                                          for c in AUDIT_COUNTS])
 
 
+def audit_outcomes(outcomes: DataFrame, window_seconds: int = 300) -> DataFrame:
+    """The same audit days as :func:`daily_audit`, straight from
+    :func:`coldtrail.operators.ingest.message_outcomes`: rejects and breaches are counted together,
+    so the messages are read once."""
+    rejected = F.col("invalid_reason").isNotNull()
+    dated = (outcomes.filter(rejected | _breach())
+             .withColumn("_date", F.when(rejected, ingest.quarantine_event_date(outcomes)).otherwise(utc_date(F.col("event_ts"))))
+             .select(_date_text("_date").alias("event_date"), "invalid_reason",
+                     *[F.when(~rejected, F.col(c)).alias(c) for c in ("facility_id", "device_id")],
+                     F.when(~rejected, epoch_bucket(F.col("event_ts"), window_seconds)).alias("_window")))
+    windows = dated.groupBy("event_date", "invalid_reason", "facility_id", "device_id", "_window").agg(F.count("*").alias("_n"))
+    devices = windows.groupBy("event_date", "invalid_reason", "facility_id", "device_id").agg(
+        F.sum("_n").alias("_n"), F.count("_window").alias("_windows"))
+    reason = F.col("invalid_reason")
+
+    def rejects(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("_n"))), F.lit(0).cast("long"))
+
+    return devices.groupBy("event_date").agg(
+        rejects(reason.isNotNull()).alias("invalid_events_total"),
+        rejects(reason == "unknown_device").alias("invalid_unknown_device"),
+        rejects(reason.isin("corrupt_json", "corrupt_payload")).alias("invalid_corrupt_payload"),
+        rejects(reason.startswith("missing_")).alias("invalid_missing_fields"),
+        F.sum("_windows").alias("breach_window_count"),
+        F.count_distinct("facility_id").alias("facilities_with_breaches"),
+        F.count_if(F.col("_windows") > 1).alias("devices_with_repeated_breaches"))
+
+
 def facility_overview(facility_daily: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` facility-days with the highest breach percentage."""
     return (facility_daily.orderBy(F.desc("breach_rate_pct"), F.desc("total_processed_events"),

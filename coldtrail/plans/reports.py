@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldtrail.operators import reports, state
+from coldtrail.operators import ingest, reports, state
 from coldtrail.plans import telemetry
 
 # Defaults of the time-dependent jobs.
@@ -43,7 +43,8 @@ def breach_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_audit(spark: SparkSession, root: str) -> DataFrame:
     """Audit-day summary: reject counts joined with breach-window counts."""
-    return reports.daily_audit(invalid_reason_breakdown(spark, root), breach_audit(spark, root))
+    classified = telemetry.classify_messages(spark, root).drop("raw_payload")
+    return reports.audit_outcomes(ingest.message_outcomes(classified, telemetry.lookup(spark, root)))
 
 
 def facility_overview(spark: SparkSession, root: str) -> DataFrame:

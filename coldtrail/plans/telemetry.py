@@ -53,9 +53,7 @@ def processed_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_records(spark: SparkSession, root: str) -> DataFrame:
     """All rejected messages with their reason."""
-    classified = classify_messages(spark, root)
-    dedup = ingest.deduplicate_events(ingest.split_valid(classified)[0])
-    return ingest.quarantine_records(classified, dedup, lookup(spark, root))
+    return ingest.quarantine_rows(ingest.message_outcomes(classify_messages(spark, root), lookup(spark, root)))
 
 
 def lookup_coverage(spark: SparkSession, root: str) -> DataFrame:
