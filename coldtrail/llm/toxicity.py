@@ -83,11 +83,17 @@ def _fit(rows: list[np.ndarray], earlier: np.ndarray, labels: np.ndarray, size:
 
 
 def _best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The middle of the gap between scores at which precision and recall are best together (F1)."""
+    """The middle of the gap between scores at which precision and recall are best together (F1).
+
+    At least half of what it rejects must be positive; where no score tells that much, nothing is rejected.
+    """
     order = np.argsort(-scores, kind="stable")
     hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(hits) + 1) + max(labels.sum(), 1))
-    ends = np.append(np.diff(scores[order]) != 0, True)
+    rejected = np.arange(1, len(hits) + 1)
+    f1 = 2 * hits / (rejected + max(labels.sum(), 1))
+    ends = np.append(np.diff(scores[order]) != 0, True) & (2 * hits >= rejected)
+    if not ends.any():
+        return 1.0
     at = int(np.where(ends, f1, -1).argmax())
     below = scores[order][at + 1] if at + 1 < len(order) else 0.0
     return float((scores[order][at] + below) / 2)
