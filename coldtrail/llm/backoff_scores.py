@@ -20,7 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from coldtrail.llm.blocks import ask, distinct, in_blocks, in_order, replies_of, tell
+from coldtrail.llm.blocks import ELSEWHERE, ask, distinct, in_blocks, in_order, replies_of, tell
 from coldtrail.llm.hashing import combine, scatter
 
 BACKOFF = 0.4
@@ -120,8 +120,9 @@ def backoff_scores(docs: DataFrame, order: int = 3) -> DataFrame:
     """
     docs, blocks = in_blocks(docs.select("doc_id", "text"), "doc_id", "text")
     turns = max(order - 1, 1)
-    replies = ask(docs, blocks, partial(_question, order=min(order, 2), turn=0))
+    replies = ask(docs, blocks, partial(_question, order=min(order, 2), turn=0), wanted=(ELSEWHERE,))
     for turn in range(1, turns):
-        replies = replies.union(ask(docs, blocks, partial(_question, order=turn + 2, turn=turn), replies, turn))
+        replies = replies.union(ask(docs, blocks, partial(_question, order=turn + 2, turn=turn), replies, turn,
+                                    (ELSEWHERE,)))
     return tell(docs, replies, partial(_scored, order=order, turns=turns),
                 "doc_id long, n_words long, log10_score double, log10_per_word double")

@@ -8,7 +8,7 @@ a few megabytes, and the question is asked per block:
 1. ``ask``: each block lists its distinct keys, sorted, with counts, cut into key ranges;
 2. ``answer``: each key range gathers the lists of all blocks, sorts them and counts, and
    sends every block back a list aligned with what it asked: occurrences in other blocks,
-   and whether the block is the first (lowest-numbered) one that has the key;
+   and whether the block is the first (lowest-numbered) one that has the key, as far as wanted;
 3. ``tell``: each block gets its documents and the replies, and finishes its work.
 
 A key that fills a third of the corpus is one entry per block, so no task is hot.
@@ -31,7 +31,8 @@ BLOCK_BYTES = 6 << 20
 BLOCK = "_block"
 
 _ASKED = "_range int, _block int, _round int, keys binary, counts binary"
-_REPLY = "_block int, _round int, _range int, elsewhere binary, first binary"
+_REPLY = "_block int, _round int, _range int, size int, elsewhere binary, first binary"
+ELSEWHERE, FIRST = "elsewhere", "first"          # what a reply can tell about each key
 _TYPES = {1: np.uint8, 2: np.uint16, 4: np.uint32, 8: np.uint64}
 
 Keys = tuple[np.ndarray, np.ndarray]
@@ -104,42 +105,43 @@ def _widened(data: bytes, count: int) -> np.ndarray:
     return np.frombuffer(data, _TYPES[len(data) // count]).astype(np.int64)
 
 
-def _answered(table: pa.Table) -> pa.Table:
+def _answered(table: pa.Table, wanted: tuple[str, ...]) -> pa.Table:
     """Replies to all blocks for one range of keys."""
     table = table.sort_by([("_round", "ascending"), ("_block", "ascending")])
     keys = [_from_planes(k.as_buffer()) for k in table["keys"]]
     sizes = [len(k) for k in keys]
-    counts = np.concatenate([_widened(c.as_py(), n) for c, n in zip(table["counts"], sizes)])
-    _, firsts, places = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    totals = np.bincount(places, weights=counts).astype(np.int64)
-    elsewhere = totals[places] - counts
-    first = np.zeros(len(places), np.uint8)
-    first[firsts] = 1
     ends = np.cumsum([0, *sizes])
-    return pa.table({
-        "_block": table["_block"], "_round": table["_round"], "_range": table["_range"],
-        "elsewhere": pa.array([_narrow(elsewhere[a:b]) for a, b in zip(ends, ends[1:])], pa.binary()),
-        "first": pa.array([first[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
-    })
+    _, firsts, places = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    replies = {}
+    if ELSEWHERE in wanted:
+        counts = np.concatenate([_widened(c.as_py(), n) for c, n in zip(table["counts"], sizes)])
+        elsewhere = np.bincount(places, weights=counts).astype(np.int64)[places] - counts
+        replies[ELSEWHERE] = [_narrow(elsewhere[a:b]) for a, b in zip(ends, ends[1:])]
+    if FIRST in wanted:
+        first = np.zeros(len(places), bool)
+        first[firsts] = True
+        replies[FIRST] = [np.packbits(first[a:b]).tobytes() for a, b in zip(ends, ends[1:])]
+    return pa.table({"_block": table["_block"], "_round": table["_round"], "_range": table["_range"],
+                     "size": pa.array(sizes, pa.int32()),
+                     **{c: pa.array(replies.get(c, [None] * len(sizes)), pa.binary()) for c in (ELSEWHERE, FIRST)}})
 
 
 def replies_of(replies: pa.Table, turn: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """For the sorted distinct keys a block asked about in one round: their occurrences in
-    other blocks, and whether this block is the first one that has them."""
+    other blocks, and whether this block is the first one that has them.  Empty if not wanted."""
     rows = replies.filter(pc.equal(replies["_round"], turn)).sort_by("_range")
-    first = [np.frombuffer(x.as_py(), np.uint8) for x in rows["first"]]
-    elsewhere = [_widened(x.as_py(), len(f)) for x, f in zip(rows["elsewhere"], first)]
-    if not first:
-        return np.empty(0, np.int64), np.empty(0, bool)
-    return np.concatenate(elsewhere), np.concatenate(first).astype(bool)
+    sizes = rows["size"].to_pylist()
+    elsewhere = [_widened(x, n) for x, n in zip(rows[ELSEWHERE].to_pylist(), sizes) if x is not None]
+    first = [np.unpackbits(np.frombuffer(x, np.uint8), count=n) for x, n in zip(rows[FIRST].to_pylist(), sizes) if x is not None]
+    return np.concatenate([np.empty(0, np.int64), *elsewhere]), np.concatenate([np.empty(0, np.uint8), *first]).astype(bool)
 
 
 def ask(docs: DataFrame, blocks: int, keys_of: Callable[..., Keys], replies: DataFrame | None = None,
-        turn: int = 0) -> DataFrame:
+        turn: int = 0, wanted: tuple[str, ...] = (ELSEWHERE, FIRST)) -> DataFrame:
     """The corpus's replies about the keys that ``keys_of`` lists for each block.
 
     ``keys_of`` takes the block's rows as an Arrow table and, in a later round, also the
-    replies of earlier rounds.
+    replies of earlier rounds.  Only what is ``wanted`` is worked out and sent.
     """
     if replies is None:
         def listed(table):
@@ -149,7 +151,7 @@ def ask(docs: DataFrame, blocks: int, keys_of: Callable[..., Keys], replies: Dat
         def listed_again(table, told):
             return _listed(keys_of(table, told), table[BLOCK][0].as_py(), turn, blocks)
         asked = docs.groupBy(BLOCK).cogroup(replies.groupBy(BLOCK)).applyInArrow(listed_again, _ASKED)
-    return asked.groupBy("_range").applyInArrow(_answered, _REPLY)
+    return asked.groupBy("_range").applyInArrow(lambda table: _answered(table, wanted), _REPLY)
 
 
 def tell(docs: DataFrame, replies: DataFrame, finish: Callable[[pa.Table, pa.Table], pa.Table], schema) -> DataFrame:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from coldtrail.llm.blocks import BLOCK, ask, distinct, in_blocks, in_order, joined_text, replies_of, tell
+from coldtrail.llm.blocks import BLOCK, FIRST, ask, distinct, in_blocks, in_order, joined_text, replies_of, tell
 from coldtrail.llm.hashing import BYTE_DIGESTS
 
 GEAR = (BYTE_DIGESTS >> np.uint64(32)).astype(np.uint32)
@@ -122,5 +122,6 @@ def drop_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in docs.schema]
                           + [T.StructField("removed_bytes", T.LongType()), T.StructField("removed_spans", T.LongType())])
     rows, blocks = in_blocks(docs, id_col, text_col)
-    replies = ask(rows.select(BLOCK, id_col, text_col), blocks, partial(_digests, id_col=id_col, text_col=text_col))
+    replies = ask(rows.select(BLOCK, id_col, text_col), blocks, partial(_digests, id_col=id_col, text_col=text_col),
+                  wanted=(FIRST,))
     return tell(rows, replies, partial(_without_repeats, id_col=id_col, text_col=text_col, min_bytes=min_bytes), schema)

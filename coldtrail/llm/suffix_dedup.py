@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldtrail.llm.blocks import ask, distinct, in_blocks, in_order, joined_text, replies_of, tell
+from coldtrail.llm.blocks import ELSEWHERE, ask, distinct, in_blocks, in_order, joined_text, replies_of, tell
 from coldtrail.llm.hashing import window_digests
 
 SLICE = 1 << 17
@@ -197,6 +197,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     docs, blocks = in_blocks(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "doc_id", "text")
     know = dict(length=length, cover=cover)
     first = ask(docs, blocks, partial(_samples_and_runs, **know))
-    second = ask(docs, blocks, partial(_open_suffixes, **know), replies=first, turn=1)
+    second = ask(docs, blocks, partial(_open_suffixes, **know), replies=first, turn=1,
+                 wanted=(ELSEWHERE,))
     return tell(docs, first.unionByName(second), partial(_removed, **know),
                 "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary, kept_sha256 string")
