@@ -215,3 +215,24 @@ def breach_episodes(processed: DataFrame) -> DataFrame:
                     "max_temperature_c",
                     seconds_between(end, F.col("started_at")).alias("excursion_seconds"),
                     F.col("recovered_at").isNull().alias("open")))
+
+
+def monitoring_coverage(processed: DataFrame, lookup: DataFrame, first_day, last_day) -> DataFrame:
+    """Per day and facility: how completely its registered devices reported.
+
+    A facility without readings has no breaches either; this tells silence from compliance.  A device covers
+    an hour with at least one reading dated in it.  Every day from ``first_day`` to ``last_day`` has a row
+    for each facility of ``lookup``; readings dated outside these days are left out.
+    """
+    hours = (processed.select("event_date", "facility_id", "device_id", epoch_bucket(F.col("event_ts"), 3600).alias("_hour"))
+             .distinct().groupBy("event_date", "facility_id", "device_id").agg(F.count("*").alias("_hours"))
+             .groupBy("event_date", "facility_id").agg(F.count("*").alias("_reporting"), F.sum("_hours").alias("covered_hours")))
+    days = F.explode(F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+    registered = (lookup.groupBy("facility_id").agg(F.count("*").alias("registered_devices"))
+                  .select(days.alias("event_date"), "facility_id", "registered_devices"))
+    zero = F.lit(0).cast("long")
+    return (registered.join(hours, ["event_date", "facility_id"], "left")
+            .select("event_date", "facility_id", "registered_devices",
+                    (F.col("registered_devices") - F.coalesce("_reporting", zero)).alias("silent_devices"),
+                    F.coalesce("covered_hours", zero).alias("covered_hours"))
+            .withColumn("coverage_pct", pct_half_even(F.col("covered_hours"), F.col("registered_devices") * 24)))

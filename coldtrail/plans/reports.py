@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from coldtrail.functions.timeparse import utc_date
 from coldtrail.operators import ingest, reports, state
 from coldtrail.plans import telemetry
 
@@ -67,6 +69,12 @@ def urgent_facilities(spark: SparkSession, root: str) -> DataFrame:
     return reports.urgent_facilities(daily_facility_compliance(spark, root))
 
 
+def daily_monitoring_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How completely each facility's devices reported, for every day that the topic covers."""
+    days = telemetry.messages(spark, root).agg(*[utc_date(f("timestamp")) for f in (F.min, F.max)]).first()
+    return reports.monitoring_coverage(telemetry.processed_readings(spark, root), telemetry.lookup(spark, root), *days)
+
+
 def latest_device_state(spark: SparkSession, root: str) -> DataFrame:
     """Each device's newest processed reading, as a whole row."""
     return state.latest_device_state(telemetry.processed_events(spark, root))

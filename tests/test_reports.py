@@ -146,3 +146,15 @@ def test_percentage_ties_round_to_even_on_the_exact_value(spark):
     from coldtrail.functions.numeric import pct_half_even
     row = spark.sql("select 23 n, 160 d").select(pct_half_even(F.col("n"), F.col("d")).alias("p")).first()
     assert row.p == 14.38
+
+
+def test_coverage_tells_silence_from_compliance(spark):
+    # Readings made up for the test: facility F has two devices, G's only one is silent.
+    at = lambda day, hour, minute=0: dt.datetime(2030, 6, day, hour, minute, tzinfo=dt.timezone.utc)
+    readings = [("a", "F", at(3, 0)), ("a", "F", at(3, 0, 59)), ("a", "F", at(3, 23)), ("b", "F", at(4, 5)), ("a", "F", at(9, 1))]
+    processed = spark.createDataFrame([(d, f, t, t.date()) for d, f, t in readings],
+                                      "device_id string, facility_id string, event_ts timestamp, event_date date")
+    lookup = spark.createDataFrame([("a", "F"), ("b", "F"), ("c", "G")], "device_id string, facility_id string")
+    got = reports.monitoring_coverage(processed, lookup, dt.date(2030, 6, 3), dt.date(2030, 6, 4))
+    assert sorted((r.event_date.day, *tuple(r)[1:]) for r in got.collect()) == [
+        (3, "F", 2, 1, 2, 4.17), (3, "G", 1, 1, 0, 0.0), (4, "F", 2, 1, 1, 2.08), (4, "G", 1, 1, 0, 0.0)]
