@@ -10,7 +10,7 @@ from coldtrail.operators import health, ingest, state, workload
 from coldtrail.sinks.topic import publish_messages
 from coldtrail.streaming import watermark
 from coldtrail.streaming.backfill import replay_backfill
-from coldtrail.streaming.pipeline import (StreamPaths, TelemetryStream, archive_counts,
+from coldtrail.streaming.pipeline import (StreamPaths, TelemetryStream, archive_counts, batch_versions,
                                           final_device_state, start_hot_and_cold, start_stream)
 
 UTC = dt.timezone.utc
@@ -122,11 +122,16 @@ def test_watermarked_dedup_and_late_policy(spark, topic):
     assert state.STATE_TTL_SECONDS == 3600
 
 
-def test_hot_and_cold_paths_run_side_by_side(spark, topic):
+@pytest.mark.parametrize("topology", ["split", "single"])
+def test_hot_and_cold_paths_run_in_either_topology(spark, topic, topology):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    (hot, hot_query), (cold, cold_query) = start_hot_and_cold(spark, topic, lookup(spark), root, max_per_trigger=1)
-    hot_query.awaitTermination()
-    cold_query.awaitTermination()
+    started = start_hot_and_cold(spark, topic, lookup(spark), root, topology=topology, max_per_trigger=1,
+                                 cold_options={"max_per_trigger": 3})
+    for _, query in started:
+        query.awaitTermination()
+    hot, cold = started[0][0], started[-1][0]
+    batches = [len(batch_versions(spark, h.paths.batch_records)) for h in (hot, cold)]
+    assert batches == ([3, 1] if topology == "split" else [3, 3])
     assert keys(final_device_state(spark, hot.paths), ["device_id", "event_id"]) == [("d", "e4"), ("k", "e6")]
     assert {r.archive: r.rows for r in archive_counts(spark, cold.paths).collect()}["processed"] == 4
 
