@@ -73,6 +73,9 @@ BATCH_RECORDS = struct(
     ("event_time_lag_p95_seconds", D), ("watermark_delay_seconds", D),
 )
 
+# Scraped metric samples of the stream processes.
+METRIC_SAMPLES = struct(("run_id", S), ("instance", S), ("ts", TS), ("name", S), ("value", D))
+
 # Device-level breach windows, the audit's window input.
 DEVICE_WINDOWS = struct(
     ("event_date", S), ("window", WINDOW), ("facility_id", S), ("device_id", S),
