@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -205,6 +206,24 @@ def unknown_devices(deduplicated: DataFrame, lookup: DataFrame) -> DataFrame:
             .withColumn("invalid_reason", F.lit(UNKNOWN_DEVICE)))
 
 
+def match_misspelt_devices(unknown: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Readings of unknown devices, compared with the lookup again without the case of A to Z and spaces at either end.
+
+    ``outcome`` is ``recovered`` if exactly one device matches, ``ambiguous`` if several do, else ``unknown``.
+    Only recovered readings get ``matched_device_id``, ``facility_id`` and ``breach_status``.
+    """
+    plain = F.translate(F.trim("device_id"), string.ascii_uppercase, string.ascii_lowercase).alias("_plain_id")
+    device = F.struct(F.col("device_id").alias("matched_device_id"), "facility_id", "min_temp_c", "max_temp_c")
+    devices = lookup.groupBy(plain).agg(F.count("*").alias("_devices"), F.first(device).alias("_device"))
+    one = F.col("_devices") == 1
+    matched = unknown.withColumn("_plain_id", plain).join(devices, "_plain_id", "left").select(
+        *unknown.columns, F.when(one, "recovered").when(F.col("_devices") > 1, "ambiguous").otherwise("unknown").alias("outcome"),
+        F.when(one, F.col("_device")).alias("_device")).select("*", "_device.*").drop("_device")
+    known = F.col("matched_device_id").isNotNull()
+    return (classify_breach(matched).withColumn("breach_status", F.when(known, F.col("breach_status")))
+            .drop("min_temp_c", "max_temp_c"))
+
+
 def quarantine_rows(outcomes: DataFrame) -> DataFrame:
     """The rejects among :func:`message_outcomes`, as :func:`quarantine_records` gives them."""
     rejects = outcomes.filter(F.col("invalid_reason").isNotNull())
