@@ -77,7 +77,14 @@ def daily_monitoring_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_device_state(spark: SparkSession, root: str) -> DataFrame:
     """Each device's newest processed reading, as a whole row."""
-    return state.latest_device_state(telemetry.processed_events(spark, root))
+    return _newest_processed(telemetry.deduplicate_events(spark, root), telemetry.lookup(spark, root))
+
+
+def _newest_processed(deduplicated: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The registry has one row per device, so only each device's newest reading needs to be joined with it.
+    Joining all readings would gather those of a busy device in one task."""
+    processed = ingest.processed_events(state.latest_device_state(deduplicated), lookup)
+    return processed.select("device_id", *[c for c in processed.columns if c != "device_id"])
 
 
 def active_breaches(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +104,8 @@ def device_state_mutations(spark: SparkSession, root: str) -> DataFrame:
 
 def device_state_ttl(spark: SparkSession, root: str, as_of: str = STATE_AS_OF) -> DataFrame:
     """Device state as it stands at ``as_of`` with a one-hour expiry."""
-    return state.state_at(telemetry.processed_events(spark, root), as_of)
+    readings = telemetry.processed_readings(spark, root).select("device_id", "event_id", "breach_status", *state.RECENCY)
+    return state.state_at(readings, as_of)
 
 
 def breach_episodes(spark: SparkSession, root: str) -> DataFrame:
