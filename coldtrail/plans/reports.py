@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coldtrail.functions.timeparse import utc_date
 from coldtrail.operators import ingest, reports, state
 from coldtrail.plans import telemetry
+from coldtrail.session import cut_lineage
 
 # Defaults of the time-dependent jobs.
 STATE_AS_OF = "2030-06-17 00:00:00"
@@ -110,4 +111,6 @@ def device_state_ttl(spark: SparkSession, root: str, as_of: str = STATE_AS_OF) -
 
 def breach_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Temperature excursions per device: start, recovery, duration and extremes."""
-    return reports.breach_episodes(telemetry.processed_readings(spark, root))
+    readings = telemetry.processed_readings(spark, root).select(
+        "device_id", "facility_id", "facility_name", "temperature_c", "breach_status", *state.RECENCY)
+    return reports.breach_episodes(cut_lineage(readings))     # its several passes would each parse all messages
