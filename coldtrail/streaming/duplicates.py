@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from coldtrail import schemas
 from coldtrail.functions.timeparse import seconds_between
 from coldtrail.operators import ingest
+from coldtrail.session import adaptive_batch
 from coldtrail.sinks import archive
 from coldtrail.sinks.kept_readings import keep_new_readings
 from coldtrail.sources.archives import read_processed
@@ -49,11 +50,12 @@ def start_exact_dedup(spark: SparkSession, source: str, root: str, *, fmt: str =
     come in order of arrival.  Without ``processing_time`` the query ends once it has read all messages there are.
     """
     def write(messages: DataFrame, batch_id: int) -> None:
-        valid = ingest.split_valid(ingest.classify_messages(messages))[0].drop("raw_payload").persist()
-        new, known = keep_new_readings(valid, os.path.join(root, "kept"), batch_id)
-        archive.write_batch_rows(removed_copies(valid, new.unionByName(known)), os.path.join(root, "copies"), batch_id, "parquet")
-        known.unpersist()
-        valid.unpersist()
+        with adaptive_batch(messages):
+            valid = ingest.split_valid(ingest.classify_messages(messages))[0].drop("raw_payload").persist()
+            new, known = keep_new_readings(valid, os.path.join(root, "kept"), batch_id)
+            archive.write_batch_rows(removed_copies(valid, new.unionByName(known)), os.path.join(root, "copies"), batch_id, "parquet")
+            known.unpersist()
+            valid.unpersist()
 
     messages = read_messages(spark, source, fmt=fmt, streaming=True, max_per_trigger=max_per_trigger, options=options)
     writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(root, "_checkpoint"))

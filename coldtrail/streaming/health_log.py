@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from coldtrail.functions.timeparse import seconds_between
 from coldtrail.operators import health, ingest
+from coldtrail.session import adaptive_batch
 from coldtrail.sinks.archive import OVERWRITE_PARTITIONS
 from coldtrail.sources.messages import read_messages
 from coldtrail.streaming.live_state import first_copies
@@ -61,6 +62,10 @@ class HealthLog:
                 .where(F.col("hour").isin(hours) & (F.col("written_by") <= batch)).join(slots, "batch_id", "left_semi"))
 
     def __call__(self, batch: DataFrame, number: int) -> None:
+        with adaptive_batch(batch):
+            self._record(batch, number)
+
+    def _record(self, batch: DataFrame, number: int) -> None:
         trigger_at, rows = _now(), health.with_batch(batch).persist()
         found = _slot_parts(rows, self.lookup).persist()
         hours = [r[0] for r in found.select(F.floor(F.col("batch_id") * health.BATCH_SECONDS / 3600)).distinct().collect()]
