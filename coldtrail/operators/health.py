@@ -79,7 +79,11 @@ def event_latency(processed: DataFrame) -> DataFrame:
 def state_latency(processed: DataFrame) -> DataFrame:
     """Per batch: device states written (each device's latest reading in the batch) and
     the latency mean, p95 and p99 over those states."""
-    latest = latest_device_state(with_batch(processed), keys=("batch_id",))
+    return latency_of_states(latest_device_state(with_batch(processed), keys=("batch_id",)))
+
+
+def latency_of_states(latest: DataFrame) -> DataFrame:
+    """:func:`state_latency` from each device's latest reading in each batch."""
     d = latest.withColumn("_lat", _latency(F.col("replay_sent_at")))
     p95 = round_half_even(F.percentile_approx("_lat", 0.95, PERCENTILE_ACCURACY), 2)
     return d.groupBy("batch_id").agg(

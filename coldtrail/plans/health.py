@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldtrail.operators import health, ingest
+from coldtrail.operators import health, ingest, state
 from coldtrail.plans import telemetry
 from coldtrail.sources.tables import read_table
 
@@ -33,7 +33,11 @@ def event_latency(spark: SparkSession, root: str) -> DataFrame:
 
 def state_latency(spark: SparkSession, root: str) -> DataFrame:
     """Per batch: device states written and their latency mean, p95 and p99."""
-    return health.state_latency(telemetry.processed_readings(spark, root))
+    readings = ingest.deduplicate_events(telemetry.valid_messages(spark, root).select("event_id", "device_id", "replay_sent_at", *state.RECENCY))
+    # Only each device's newest reading in a batch meets the registry: joined with it, all readings of a
+    # busy device would be sorted and held by one task.
+    newest = state.latest_device_state(health.with_batch(readings), keys=("batch_id",))
+    return health.latency_of_states(newest.join(telemetry.lookup(spark, root).select("device_id"), "device_id"))
 
 
 def event_time_lag(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,5 @@
 from coldtrail.operators import state
-from coldtrail.plans import reports
+from coldtrail.plans import health, reports
 
 
 def plan(df):
@@ -19,3 +19,8 @@ def test_both_commands_of_a_device_come_from_one_pass(spark, tiny):
 
 def test_excursions_parse_the_messages_once(spark, tiny):
     assert "from_json" not in plan(reports.breach_episodes(spark, tiny))
+
+
+def test_only_the_newest_reading_of_a_device_and_batch_meets_the_registry(spark, tiny):
+    latency = plan(health.state_latency(spark, tiny))
+    assert latency.index("Join") < latency.index("max_by")
