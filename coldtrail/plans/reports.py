@@ -105,8 +105,9 @@ def device_state_mutations(spark: SparkSession, root: str) -> DataFrame:
 
 def device_state_ttl(spark: SparkSession, root: str, as_of: str = STATE_AS_OF) -> DataFrame:
     """Device state as it stands at ``as_of`` with a one-hour expiry."""
-    readings = telemetry.processed_readings(spark, root).select("device_id", "event_id", "breach_status", *state.RECENCY)
-    return state.state_at(readings, as_of)
+    readings = ingest.deduplicate_events(telemetry.valid_messages(spark, root).select("event_id", "device_id", "temperature_c", *state.RECENCY))
+    present = ingest.classify_breach(state.live_at(readings, as_of).join(telemetry.lookup(spark, root), "device_id"))
+    return state.with_membership(present)
 
 
 def breach_episodes(spark: SparkSession, root: str) -> DataFrame:

@@ -24,3 +24,8 @@ def test_excursions_parse_the_messages_once(spark, tiny):
 def test_only_the_newest_reading_of_a_device_and_batch_meets_the_registry(spark, tiny):
     latency = plan(health.state_latency(spark, tiny))
     assert latency.index("Join") < latency.index("max_by")
+
+
+def test_only_the_state_of_a_device_that_has_not_expired_meets_the_registry(spark, tiny):
+    present = plan(reports.device_state_ttl(spark, tiny))
+    assert present.index("Join") < present.index("max_by")
