@@ -90,7 +90,8 @@ def _newest_processed(deduplicated: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def active_breaches(spark: SparkSession, root: str) -> DataFrame:
     """Devices whose latest reading is a breach, ordered by score then device."""
-    return state.active_breaches(latest_device_state(spark, root)).orderBy("score", "device_id")
+    readings = ingest.deduplicate_events(telemetry.valid_messages(spark, root).select("event_id", "device_id", "temperature_c", *state.RECENCY))
+    return state.active_breaches(_newest_processed(readings, telemetry.lookup(spark, root))).orderBy("score", "device_id")
 
 
 def device_status_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -29,3 +29,7 @@ def test_only_the_newest_reading_of_a_device_and_batch_meets_the_registry(spark,
 def test_only_the_state_of_a_device_that_has_not_expired_meets_the_registry(spark, tiny):
     present = plan(reports.device_state_ttl(spark, tiny))
     assert present.index("Join") < present.index("max_by")
+
+
+def test_active_breaches_do_not_carry_whole_readings(spark, tiny):
+    assert "raw_payload" not in plan(reports.active_breaches(spark, tiny)).split("min_by")[0]
