@@ -24,3 +24,10 @@ def test_one_pass_gives_the_same_processed_readings_as_separate_steps(spark):
     assert sorted(map(tuple, processed.collect())) == sorted(map(tuple, apart.collect()))
     assert sorted((r.event_id, r.breach_status) for r in processed.collect()) == [("a", "safe"), ("b", "breach")]
     assert ingest.quarantine_rows(outcomes).count() == 2
+
+
+def test_events_seen_before_leave_no_reading_but_rejects_stay(spark):
+    rows = [message(0, "a"), message(1, "b"), message(2, "a", temperature=99.0), message(3, "b"), message(3, "b"), message(4, "c")]
+    classified = ingest.classify_messages(spark.createDataFrame(rows, schemas.MESSAGES), distinct=False)
+    seen = spark.createDataFrame([("a",), ("c",), ("z",)], "event_id string")
+    assert sorted((r.event_id, r.offset) for r in ingest.first_arrivals(classified, seen).collect()) == [("a", 2), ("b", 1)]
