@@ -108,6 +108,20 @@ def test_stream_equals_batch_and_survives_restarts(spark, topic, crashes, dedup_
     assert sorted(map(tuple, last.collect())) == [("d", "zadd"), ("k", "zadd")]
 
 
+@pytest.mark.parametrize("dedup_state", ["store", "table"])
+def test_messages_of_a_batch_are_not_held_in_memory(spark, topic, dedup_state):
+    levels = []
+
+    def on_written(output, batch_id):
+        if output == "processed":
+            levels.extend(rdd.getStorageLevel() for rdd in spark.sparkContext._jsc.getPersistentRDDs().values())
+
+    handler = TelemetryStream(spark, lookup(spark), StreamPaths(tempfile.mkdtemp(prefix="run-", dir="/tmp")),
+                              on_written=on_written, dedup_state=dedup_state)
+    start_stream(spark, topic, handler).awaitTermination()
+    assert levels and not any(level.useMemory() for level in levels)
+
+
 def test_watermarked_dedup_and_late_policy(spark, topic):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     messages = spark.readStream.schema(schemas.MESSAGES).option("maxFilesPerTrigger", 1).parquet(topic)
