@@ -1,8 +1,9 @@
 """A health record for every 30 seconds of the topic, written while the stream runs.
 
 A record covers a slot of ingest time, not a micro-batch, so it does not depend on how the stream is
-triggered.  A slot that several micro-batches touch is merged from what each of them found: counts add up,
-the event-time lag is kept as a quantile sketch, and each device's newest reading in the slot replaces older ones.
+triggered.  Each micro-batch adds its messages' counts and its new readings, by the hour of their slots; the record
+of a slot is computed from all readings found in it so far.  So a slot that several micro-batches touch comes out
+as if one had read it, and only the hours that a micro-batch touches are read again.
 Each micro-batch writes the records of the slots it touched; :func:`read_health_log` shows
 the newest version of each.  A micro-batch that is run again after a stop replaces what it wrote.
 """
@@ -12,18 +13,17 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtrail.functions.timeparse import seconds_between
 from coldtrail.operators import health, ingest
 from coldtrail.session import adaptive_batch
 from coldtrail.sinks.archive import OVERWRITE_PARTITIONS
 from coldtrail.sources.messages import read_messages
 from coldtrail.streaming.live_state import first_copies
 
-SKETCH_SIZE = 65_535              # keeps quantiles within 1 / 10,000 of their rank; fewer values are kept as they are
-COUNTS = ["valid_count", "rule_failures", "kept_count", "unknown_count", "processed_count", "breach_count"]
+COUNTS = ["kept_count", "unknown_count", "processed_count", "breach_count", "states_written"]
 STATE = ["device_id", "kafka_ingest_ts", "event_ts", "offset", "partition", "replay_sent_at"]
 RECORD = ["run_id", "role", "process_started_at", "trigger_at", "batch_id", "valid_count", "invalid_count",
           "deduplicated_count", "breach_count", "processed_count", "avg_latency_seconds", "p95_latency_seconds",
@@ -35,11 +35,18 @@ def _now() -> dt.datetime:
 
 
 def outcomes(messages: DataFrame) -> DataFrame:
-    """A stream with a narrow row for each message, and another for each valid one whose event id is new."""
-    classified = ingest.classify_messages(messages, distinct=False).select(
-        *STATE, "event_id", "temperature_c", F.col("invalid_reason").isNull().alias("valid"))
-    new = first_copies(classified.where("valid")).withColumn("kept", F.lit(True))
-    return classified.withColumn("kept", F.lit(False)).unionByName(new).drop("event_id")
+    """A stream with the ingest time and topic record of each message, and another, narrow row for each reject and
+    each valid message whose event id is new.
+
+    Only the second kind is parsed; the removed copies are what the first kind has more.
+    """
+    classified = ingest.classify_messages(messages, distinct=False)
+    valid = F.col("invalid_reason").isNull()
+    # Rejects pass the removal of copies under their topic record's own name, so that the messages are parsed once.
+    name = F.when(valid, F.concat(F.lit("event "), "event_id")).otherwise(F.concat_ws(" ", F.lit("record"), "partition", "offset"))
+    new = first_copies(classified.select(*STATE, "temperature_c", valid.alias("valid"), name.alias("event_id"))).drop("event_id")
+    read = messages.select("partition", "offset", F.col("timestamp").alias("kafka_ingest_ts"))
+    return read.withColumn("kept", F.lit(False)).unionByName(new.withColumn("kept", F.lit(True)), allowMissingColumns=True)
 
 
 class HealthLog:
@@ -66,14 +73,14 @@ class HealthLog:
             self._record(batch, number)
 
     def _record(self, batch: DataFrame, number: int) -> None:
-        trigger_at, rows = _now(), health.with_batch(batch).persist()
-        found = _slot_parts(rows, self.lookup).persist()
+        trigger_at, rows = _now(), health.with_batch(batch).persist(StorageLevel.DISK_ONLY)
+        found = _slot_counts(rows).persist()
         hours = [r[0] for r in found.select(F.floor(F.col("batch_id") * health.BATCH_SECONDS / 3600)).distinct().collect()]
         if hours:
             self._write(found, "slots", number)
-            self._write(_newest_states(rows, self.lookup), "states", number)
+            self._write(_new_readings(rows, self.lookup), "readings", number)
             slots = found.select("batch_id")
-            records = merge_slots(self._read("slots", number, slots, hours), self._read("states", number, slots, hours))
+            records = merge_slots(self._read("slots", number, slots, hours), self._read("readings", number, slots, hours))
             described = {"run_id": self.run_id, "role": "stream", "process_started_at": self.process_started_at,
                          "trigger_at": trigger_at, "duration_seconds": (_now() - trigger_at).total_seconds()}
             self._write(records.withColumns({k: F.lit(v) for k, v in described.items()}).select(RECORD), "records", number)
@@ -81,43 +88,31 @@ class HealthLog:
         rows.unpersist()
 
 
-def _kept(rows: DataFrame, lookup: DataFrame) -> DataFrame:
-    return ingest.classify_breach(rows.where("kept").join(lookup, "device_id", "left"))
-
-
-def _slot_parts(rows: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Counts and the lag's sketch for each slot of a micro-batch."""
-    messages = (rows.where("not kept").dropDuplicates(["partition", "offset"]).groupBy("batch_id")
-                .agg(F.count_if("valid").alias("valid_count"), F.count_if(~F.col("valid")).alias("rule_failures")))
-    known = F.col("known").isNotNull()
-    lag = F.when(known, seconds_between(health.batch_end(), F.col("event_ts")))
-    kept = _kept(rows, lookup).groupBy("batch_id").agg(
-        F.count("*").alias("kept_count"), F.count_if(~known).alias("unknown_count"), F.count_if(known).alias("processed_count"),
-        F.count_if(known & (F.col("breach_status") == "breach")).alias("breach_count"),
-        F.max(F.when(known, F.col("event_ts"))).alias("newest_event_ts"),
-        F.kll_sketch_agg_double(lag, F.lit(SKETCH_SIZE)).alias("lag"))
-    return messages.join(kept, "batch_id", "left").fillna(0, COUNTS)
+def _slot_counts(rows: DataFrame) -> DataFrame:
+    """Messages and rejects in each slot of a micro-batch; a record landed twice counts once."""
+    messages = rows.where("not kept").dropDuplicates(["partition", "offset"]).groupBy("batch_id").agg(F.count("*").alias("input_count"))
+    rejects = rows.where("kept and not valid").groupBy("batch_id").agg(F.count("*").alias("rule_failures"))
+    return messages.join(rejects, "batch_id", "left").fillna(0, ["rule_failures"])
 
 
-def _newest_states(rows: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Each known device's newest reading in each slot."""
-    known = _kept(rows, lookup).where("known").select("batch_id", *STATE)
-    return health.latest_device_state(known, keys=("batch_id",))
+def _new_readings(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The valid readings of a micro-batch without copies of events, with what the lookup tells of their device."""
+    readings = ingest.classify_breach(rows.where("kept and valid").join(lookup, "device_id", "left"))
+    return readings.select("batch_id", *STATE, F.col("known").isNotNull().alias("known"), "breach_status")
 
 
-def merge_slots(parts: DataFrame, states: DataFrame) -> DataFrame:
+def merge_slots(counts: DataFrame, readings: DataFrame) -> DataFrame:
     """The health figures of each slot, from what several micro-batches found in it."""
-    some = F.col("processed_count") > 0
-    merged = parts.groupBy("batch_id").agg(
-        *[F.sum(c).alias(c) for c in COUNTS], F.max("newest_event_ts").alias("newest_event_ts"),
-        F.kll_merge_agg_double(F.when(some, F.col("lag")), F.lit(SKETCH_SIZE)).alias("lag"))
-    delay = seconds_between(health.batch_end(), F.col("newest_event_ts")) + F.lit(float(health.WATERMARK_DELAY_SECONDS))
-    figures = merged.select(
-        "batch_id", "valid_count", (F.col("rule_failures") + F.col("unknown_count")).alias("invalid_count"),
-        (F.col("valid_count") - F.col("kept_count")).alias("deduplicated_count"), "breach_count", "processed_count",
-        F.when(some, F.kll_sketch_get_quantile_double("lag", F.lit(0.95))).alias("event_time_lag_p95_seconds"),
-        delay.alias("watermark_delay_seconds"))
-    return figures.join(health.state_latency(states), "batch_id", "left").fillna(0, ["states_written"])
+    read = counts.groupBy("batch_id").agg(F.sum("input_count").alias("input_count"), F.sum("rule_failures").alias("rule_failures"))
+    kept = readings.groupBy("batch_id").agg(
+        F.count("*").alias("kept_count"), F.count_if(~F.col("known")).alias("unknown_count"), F.count_if("known").alias("processed_count"),
+        F.count_if(F.col("known") & (F.col("breach_status") == "breach")).alias("breach_count"))
+    processed = readings.where("known").drop("batch_id")
+    figures = (read.join(kept, "batch_id", "left").join(health.event_time_lag(processed), "batch_id", "left")
+               .join(health.state_latency(processed), "batch_id", "left").fillna(0, COUNTS))
+    valid = F.col("input_count") - F.col("rule_failures")
+    return figures.withColumns({"valid_count": valid, "invalid_count": F.col("rule_failures") + F.col("unknown_count"),
+                                "deduplicated_count": valid - F.col("kept_count")})
 
 
 def start_health_log(spark: SparkSession, source: str, lookup: DataFrame, root: str, *, fmt: str = "parquet",
